@@ -56,9 +56,10 @@ def first_group(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(hit, pattern, group)
 
 
-def to_amount(digits: Column) -> Column:
-    """Matched amount digits without thousands separators, as a double."""
-    return F.regexp_replace(digits, ",", "").try_cast("double")
+def amount_fields(digits: Column) -> dict[str, Column]:
+    """Matched amount digits without thousands separators, as text and as a double."""
+    text = F.regexp_replace(digits, ",", "")
+    return {"amount_text": text, "amount": text.try_cast("double")}
 
 
 def resolve_copies(per_copy: DataFrame, values: list[str]) -> DataFrame:
@@ -115,7 +116,7 @@ def received_times(messages: DataFrame) -> DataFrame:
 def card_fields(body: Column) -> dict[str, Column]:
     """Amount, date and merchant of a card alert; each field falls back to HTML alone."""
     return {
-        "amount": to_amount(F.coalesce(first_group(body, CARD_AMOUNT), first_group(body, CARD_AMOUNT_HTML))),
+        **amount_fields(F.coalesce(first_group(body, CARD_AMOUNT), first_group(body, CARD_AMOUNT_HTML))),
         "transaction_date": F.coalesce(first_group(body, CARD_DATE), first_group(body, CARD_DATE_HTML)),
         "description": F.coalesce(first_group(body, CARD_WHERE), first_group(body, CARD_WHERE_HTML)),
     }
@@ -125,7 +126,7 @@ def transfer_fields(body: Column, received_at: Column) -> dict[str, Column]:
     """Amount, recipient and memo of a sent transfer, dated by the UTC receipt day."""
     sent = F.regexp_substr(body, F.lit(TRANSFER_SENT))
     return {
-        "amount": to_amount(F.regexp_extract(sent, TRANSFER_SENT, 1)),
+        **amount_fields(F.regexp_extract(sent, TRANSFER_SENT, 1)),
         "recipient": F.regexp_extract(sent, TRANSFER_SENT, 2),
         "description": first_group(body, TRANSFER_MEMO),
         "transaction_date": long_date(received_at),
@@ -136,7 +137,7 @@ def deposit_fields(body: Column) -> dict[str, Column]:
     """Amount, date and sender of a direct deposit laid out in table cells."""
     sender = first_group(body, DEPOSIT_SENDER)
     return {
-        "amount": to_amount(first_group(body, DEPOSIT_AMOUNT)),
+        **amount_fields(first_group(body, DEPOSIT_AMOUNT)),
         "transaction_date": first_group(body, DEPOSIT_DATE),
         "sender": sender,
         "description": F.concat(F.lit("Sender: "), sender),
@@ -177,7 +178,7 @@ def deposits(messages: DataFrame) -> DataFrame:
 
 
 OUTCOME_COLUMNS = [
-    "decoded", "subject", "kind", "received_at", "amount", "transaction_date", "description", "reject_reason",
+    "decoded", "subject", "kind", "received_at", "amount", "amount_text", "transaction_date", "description", "reject_reason",
     "is_transaction",
 ]
 
@@ -206,6 +207,7 @@ def per_copy_outcomes(messages: DataFrame) -> DataFrame:
         "kind",
         "received_at",
         by_kind("amount").alias("amount"),
+        by_kind("amount_text").alias("amount_text"),
         by_kind("transaction_date").alias("transaction_date"),
         by_kind("description").alias("description"),
     )
@@ -229,13 +231,17 @@ def extraction_outcomes(messages: DataFrame) -> DataFrame:
     return resolve_copies(per_copy_outcomes(messages), OUTCOME_COLUMNS)
 
 
-def transaction_rows(outcomes: DataFrame, as_of: Column) -> DataFrame:
-    """Ledger-shaped rows of the messages that became transactions."""
+def transaction_rows(outcomes: DataFrame, as_of: Column, amount_as_text: bool = False) -> DataFrame:
+    """Ledger-shaped rows of the messages that became transactions.
+
+    With ``amount_as_text`` the amount is the matched digits without commas
+    (column ``amount_text``) instead of a double.
+    """
     return outcomes.where(F.col("is_transaction")).select(
         uuid5_dns(F.col("message_id")).alias("id"),
         *MESSAGE_KEY,
         F.when(F.col("kind") == "deposit", F.lit("debit")).otherwise(F.lit("credit")).alias("transaction_type"),
-        "amount",
+        "amount_text" if amount_as_text else "amount",
         "transaction_date",
         "description",
         as_of.cast("timestamp").alias("updated_at"),
