@@ -23,10 +23,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A base64 text is accepted when, after dropping characters outside the
-# alphabet, its data characters form whole quads or end with correct padding.
+# The URL-safe and standard base64 alphabets together, with the pad character.
+_B64_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 _B64_ALPHABET_DROP = r"[^A-Za-z0-9+/_=-]"
-_B64_VALID = r"^(?:[A-Za-z0-9+/_-]{4})*(?:[A-Za-z0-9+/_-]{2}==|[A-Za-z0-9+/_-]{3}=)?=*$"
+
+_MAX_LEN = 2147483647
+
+
+def base64_bytes(text: Column) -> Column:
+    """Bytes of base64 text, read the lenient way; null when it is not valid.
+
+    Characters outside the alphabet are skipped.  The data characters left must
+    form whole quads or end with enough ``=`` padding, and ``=`` may only come
+    at the end.  Both the URL-safe and the standard alphabet are accepted.
+    Clean input (the usual case) takes no regular expression at all.
+    """
+    foreign = F.length(F.translate(text, _B64_CHARS, "")) > 0
+    kept = F.when(foreign, F.regexp_replace(text, _B64_ALPHABET_DROP, "")).otherwise(text)
+    data = F.rtrim(kept, F.lit("="))
+    n = F.length(data)
+    pad = F.length(kept) - n
+    whole = (n % 4 == 0) | ((n % 4 == 2) & (pad >= 2)) | ((n % 4 == 3) & (pad >= 1))
+    valid = whole & (F.instr(data, "=") == 0)
+    return F.when(valid, F.try_to_binary(F.translate(data, "-_", "+/"), F.lit("base64")))
 
 
 def _header_value(header_block: Column, name: str) -> Column:
@@ -41,36 +60,60 @@ def _media_type(header_block: Column) -> Column:
     return F.when(raw_type.rlike(r"^[^/]+/[^/]+$"), raw_type).otherwise(F.lit("text/plain"))
 
 
+# The forms an empty line can take between headers and payload, with their lengths.
+_BLANK_LINES = [("\r\n\r\n", 4), ("\r\n\n", 3), ("\n\r\n", 3), ("\n\n", 2)]
+
+
 def _split_head_body(text: Column) -> tuple[Column, Column]:
-    """Header block and payload of a MIME entity: they part at the first empty line."""
-    starts_empty = text.rlike(r"^\r?\n")
-    head = F.when(starts_empty, F.lit("")).otherwise(
-        F.regexp_extract(text, r"(?s)^(.*?)(?:\r?\n\r?\n|$)", 1)
+    """Header block and payload of a MIME entity: they part at the first empty line.
+
+    Plain substring searches, no regular expressions: the earliest blank line
+    of any line-ending form wins.  Text that starts with a line break has no
+    headers; text without a blank line is all headers.
+    """
+    found = [(F.instr(text, sep), size) for sep, size in _BLANK_LINES]
+    first = F.least(*[F.when(pos > 0, pos) for pos, _ in found])
+    size = F.lit(None).cast("int")
+    for pos, n in reversed(found):
+        size = F.when(pos == first, F.lit(n)).otherwise(size)
+    lead = F.when(text.startswith("\r\n"), F.lit(2)).when(text.startswith("\n"), F.lit(1))
+    head = F.when(lead.isNotNull(), F.lit("")).when(first.isNull(), text).otherwise(
+        F.substring(text, F.lit(1), first - 1)
     )
-    body = F.when(starts_empty, F.regexp_replace(text, r"^\r?\n", "")).otherwise(
-        F.when(text.rlike(r"\r?\n\r?\n"), F.regexp_extract(text, r"(?s)^.*?\r?\n\r?\n(.*)$", 1)).otherwise(
-            F.lit("")
-        )
+    body = F.when(lead.isNotNull(), F.substr(text, lead + 1, F.lit(_MAX_LEN))).when(first.isNull(), F.lit("")).otherwise(
+        F.substr(text, first + size, F.lit(_MAX_LEN))
     )
     return head, body
 
 
+def _drop_delimiter_rest(part: Column) -> Column:
+    """A part's text without the blanks and line break that end its delimiter line."""
+    rest = F.ltrim(part, F.lit(" \t"))
+    return (
+        F.when(rest.startswith("\r\n"), F.substr(rest, F.lit(3), F.lit(_MAX_LEN)))
+        .when(rest.startswith("\n"), F.substr(rest, F.lit(2), F.lit(_MAX_LEN)))
+        .otherwise(rest)
+    )
+
+
 def _multipart_text(body: Column, boundary: Column) -> Column:
-    """Join the top-level text parts of a multipart payload."""
+    """Join the top-level text parts of a multipart payload.
+
+    One regular-expression split finds the delimiter lines (``--boundary`` at
+    a line start, optionally ``--`` and blanks after it; the line break before
+    it belongs to the delimiter).  The piece before the first delimiter is the
+    preamble; the close delimiter (``--boundary--``) and everything after it
+    are dropped.
+    """
     quoted = F.concat(F.lit(r"\Q"), boundary, F.lit(r"\E"))
-    # A delimiter line starts a line with --boundary, optionally followed by --
-    # and blanks; the line break before it is part of the delimiter.
-    close_re = F.concat(F.lit(r"(?s)^(.*?)(?:^|\r?\n)--"), quoted, F.lit(r"--[ \t]*(?:\r?\n|$)"))
-    cut = F.when(
-        F.regexp_like(body, close_re), F.call_function("regexp_extract", body, close_re, F.lit(1))
-    ).otherwise(body)
-    delim_re = F.concat(F.lit(r"(?:^|\r?\n)--"), quoted, F.lit(r"(?=[ \t]*(?:\r?\n|$))"))
-    pieces = F.call_function("split", cut, delim_re)
-    parts = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    delim_re = F.concat(F.lit(r"(?:^|\r?\n)--"), quoted, F.lit(r"(?=(?:--)?[ \t]*(?:\r?\n|$))"))
+    pieces = F.call_function("split", body, delim_re)
+    tail = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    close_at = F.array_position(F.transform(tail, lambda p: p.startswith("--")), True)
+    parts = F.when(close_at > 0, F.slice(tail, 1, close_at - 1)).otherwise(tail)
 
     def part_text(p: Column) -> Column:
-        p = F.regexp_replace(p, r"^[ \t]*(?:\r?\n)?", "")
-        head, payload = _split_head_body(p)
+        head, payload = _split_head_body(_drop_delimiter_rest(p))
         return F.when(_media_type(head).startswith("text/"), payload).otherwise(F.lit(""))
 
     return F.array_join(F.transform(parts, part_text), "")
@@ -83,12 +126,9 @@ def with_decoded_message(df: DataFrame, raw: str = "raw") -> DataFrame:
     are not UTF-8; then the other three columns are null.  The work is staged in
     successive projections so that each intermediate text is computed once.
     """
-    kept = F.regexp_replace(F.col(raw), _B64_ALPHABET_DROP, "")
-    staged = df.withColumn("_mime_kept", kept)
-    data = F.regexp_replace(F.translate(F.col("_mime_kept"), "-_", "+/"), "=", "")
-    staged = staged.withColumn(
-        "_mime_bytes", F.when(F.col("_mime_kept").rlike(_B64_VALID), F.try_to_binary(data, F.lit("base64")))
-    ).withColumn("_mime_text", F.col("_mime_bytes").cast("string"))
+    staged = df.withColumn("_mime_bytes", base64_bytes(F.col(raw))).withColumn(
+        "_mime_text", F.col("_mime_bytes").cast("string")
+    )
     ok = F.coalesce(F.col("_mime_bytes").isNotNull() & F.is_valid_utf8(F.col("_mime_text")), F.lit(False))
     staged = staged.withColumn("decoded", ok).withColumn(
         "_mime_text", F.when(F.col("decoded"), F.col("_mime_text"))
@@ -120,7 +160,7 @@ def with_decoded_message(df: DataFrame, raw: str = "raw") -> DataFrame:
     staged = staged.withColumn("subject", _header_value(head, "subject")).withColumn(
         "body", F.when(F.col("decoded"), body)
     )
-    return staged.drop("_mime_kept", "_mime_bytes", "_mime_text", "_mime_head", "_mime_payload", "_mime_boundary")
+    return staged.drop("_mime_bytes", "_mime_text", "_mime_head", "_mime_payload", "_mime_boundary")
 
 
 # Receipt date inside a Received header: weekday, day, month, year, time, a

@@ -74,8 +74,22 @@ def resolve_copies(per_copy: DataFrame, values: list[str]) -> DataFrame:
     return out.select(*MESSAGE_KEY, *[F.col("_best")[c].alias(c) for c in values])
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work.
+
+    A scan yields at most one task per Parquet row group, so a small table may
+    occupy only a few cores while decoding is CPU-bound.  Such an input is
+    dealt round-robin over the cluster's default parallelism; round-robin keeps
+    even a message exported a huge number of times from landing in one task.
+    A large input already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def per_copy_decoded(messages: DataFrame, with_receipt: bool = False) -> DataFrame:
     """Every exported copy with its decoded subject, content type, body and kind."""
+    messages = spread_for_cpu(messages)
     cols = [*MESSAGE_KEY, "internal_date", "raw"]
     if with_receipt:
         base = messages.select(*cols, first_received_at(F.col("payload.headers")).alias("received_at"))

@@ -11,6 +11,7 @@ cross-validation fold stays cheap; the pipeline saves and loads as a unit.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -199,22 +200,23 @@ def evaluate(scored_df: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate(rows: DataFrame, k: int = 5, seed: int = 42) -> list[dict]:
+def cross_validate(rows: DataFrame, k: int = 5, seed: int = 42, parallelism: int | None = None) -> list[dict]:
     """Refit vocabulary and model on each training fold; score the held-out fold.
 
     Returns one dict per fold plus a summary with ``fold=None`` whose accuracy
-    and cross-entropy are the unweighted means of the folds.
+    and cross-entropy are the unweighted means of the folds.  Folds are fitted
+    concurrently (``parallelism`` driver threads, default ``k``), each
+    submitting its own Spark jobs, as ``CrossValidator(parallelism=...)`` does.
     """
-    folded = stratified_folds(rows, k, seed).cache()
-    results = []
-    try:
-        for f in range(k):
-            model = fit_text_model(folded.where(F.col("fold") != f))
-            held = folded.where(F.col("fold") == f)
-            m = evaluate(scored(model, held)).first()
-            results.append({"fold": f, "rows": m["rows"], "accuracy": m["accuracy"], "cross_entropy": m["cross_entropy"]})
-    finally:
-        folded.unpersist()
+    folded = stratified_folds(rows, k, seed)
+
+    def run(f: int) -> dict:
+        model = fit_text_model(folded.where(F.col("fold") != f))
+        m = evaluate(scored(model, folded.where(F.col("fold") == f))).first()
+        return {"fold": f, "rows": m["rows"], "accuracy": m["accuracy"], "cross_entropy": m["cross_entropy"]}
+
+    with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+        results = list(pool.map(run, range(k)))
     total = sum(r["rows"] for r in results)
     results.append({
         "fold": None,
