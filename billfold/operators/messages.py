@@ -62,46 +62,54 @@ def amount_fields(digits: Column) -> dict[str, Column]:
     return {"amount_text": text, "amount": text.try_cast("double")}
 
 
+def winning_copies(messages: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per message with ``raw`` and ``headers`` of its winning copy.
+
+    The winner has the greatest ``internal_date``, then the greatest ``raw``.
+    The aggregate combines copies on the map side before its one shuffle, and
+    that shuffle carries ``raw`` anyway, so decoding happens after it: once per
+    message, at full shuffle parallelism.  ``extra`` adds aggregates over all
+    copies (for example whether any copy carries some labels).
+    """
+    best = F.max(F.struct("internal_date", "raw", F.col("payload.headers").alias("headers"))).alias("_w")
+    aggs = [best, *[agg.alias(name) for name, agg in (extra or {}).items()]]
+    out = messages.groupBy(*MESSAGE_KEY).agg(*aggs)
+    return out.select(*MESSAGE_KEY, "_w.internal_date", "_w.raw", "_w.headers", *(extra or {}))
+
+
 def resolve_copies(per_copy: DataFrame, values: list[str]) -> DataFrame:
     """One row per message, taking ``values`` from its winning copy.
 
-    The winner has the greatest ``internal_date``, then the greatest ``raw``.
-    ``max_by`` aggregates partially on the map side, and anything filtered on
-    the result stays above the aggregate, so per-copy work below it runs once.
+    For per-copy rows that are already small (no decoding needed).
     """
     best = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct("internal_date", "raw")).alias("_best")
     out = per_copy.groupBy(*MESSAGE_KEY).agg(best)
     return out.select(*MESSAGE_KEY, *[F.col("_best")[c].alias(c) for c in values])
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work.
+def decoded(winners: DataFrame, with_receipt: bool = False) -> DataFrame:
+    """Winning copies with decoded subject, content type, body and kind."""
+    rows = winners
+    if with_receipt:
+        rows = rows.withColumn("received_at", first_received_at(F.col("headers")))
+    out = with_decoded_message(rows, "raw")
+    return out.withColumn("kind", kind_of(F.col("subject")))
 
-    A scan yields at most one task per Parquet row group, so a small table may
-    occupy only a few cores while decoding is CPU-bound.  Such an input is
-    dealt round-robin over the cluster's default parallelism; round-robin keeps
-    even a message exported a huge number of times from landing in one task.
-    A large input already has enough splits and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
+def sealed(df: DataFrame) -> DataFrame:
+    """``df`` passed through a one-row-per-row generator.
 
-def per_copy_decoded(messages: DataFrame, with_receipt: bool = False) -> DataFrame:
-    """Every exported copy with its decoded subject, content type, body and kind."""
-    messages = spread_for_cpu(messages)
-    cols = [*MESSAGE_KEY, "internal_date", "raw"]
-    if with_receipt:
-        base = messages.select(*cols, first_received_at(F.col("payload.headers")).alias("received_at"))
-    else:
-        base = messages.select(*cols)
-    decoded = with_decoded_message(base, "raw")
-    return decoded.withColumn("kind", kind_of(F.col("subject")))
+    Filters on the result stay above the generator.  Without it the optimizer
+    would push them into the decoding projections below and repeat every
+    decoding expression inside the filter condition.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Subject, top-level content type and body text of every distinct message."""
-    return resolve_copies(per_copy_decoded(messages), ["decoded", "subject", "content_type", "body"])
+    out = decoded(winning_copies(messages))
+    return out.select(*MESSAGE_KEY, "decoded", "subject", "content_type", "body")
 
 
 def kind_of(subject: Column) -> Column:
@@ -116,15 +124,13 @@ def kind_of(subject: Column) -> Column:
 
 def route_alerts(messages: DataFrame) -> DataFrame:
     """Label every distinct message card, transfer, deposit or other."""
-    return resolve_copies(per_copy_decoded(messages), ["kind"])
+    return decoded(winning_copies(messages)).select(*MESSAGE_KEY, "kind")
 
 
 def received_times(messages: DataFrame) -> DataFrame:
     """Receipt time of every distinct message from its first Received header."""
-    per_copy = messages.select(
-        *MESSAGE_KEY, "internal_date", "raw", first_received_at(F.col("payload.headers")).alias("received_at")
-    )
-    return resolve_copies(per_copy, ["received_at"])
+    winners = winning_copies(messages)
+    return winners.select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
 
 
 def card_fields(body: Column) -> dict[str, Column]:
@@ -158,53 +164,46 @@ def deposit_fields(body: Column) -> dict[str, Column]:
     }
 
 
+def _fields_of(messages: DataFrame, kind: str, fields: dict[str, Column], with_receipt: bool = False) -> DataFrame:
+    rows = decoded(winning_copies(messages), with_receipt)
+    picked = rows.select(*MESSAGE_KEY, "kind", *[v.alias(k) for k, v in fields.items()])
+    return sealed(picked).where(F.col("kind") == kind).drop("kind")
+
+
 def card_charges(messages: DataFrame) -> DataFrame:
     """Amount, date and merchant of every distinct card alert."""
-    per_copy = per_copy_decoded(messages)
     f = card_fields(F.col("body"))
-    fields = per_copy.select(*MESSAGE_KEY, "internal_date", "raw", "kind",
-                             *[F.when(F.col("kind") == "card", f[c]).alias(c)
-                               for c in ("amount", "transaction_date", "description")])
-    out = resolve_copies(fields, ["kind", "amount", "transaction_date", "description"])
-    return out.where(F.col("kind") == "card").drop("kind")
+    return _fields_of(messages, "card", {c: f[c] for c in ("amount", "transaction_date", "description")})
 
 
 def transfers(messages: DataFrame) -> DataFrame:
     """Amount, recipient, memo and receipt day of every distinct transfer receipt."""
-    per_copy = per_copy_decoded(messages, with_receipt=True)
     f = transfer_fields(F.col("body"), F.col("received_at"))
     cols = ("amount", "recipient", "description", "transaction_date")
-    fields = per_copy.select(*MESSAGE_KEY, "internal_date", "raw", "kind",
-                             *[F.when(F.col("kind") == "transfer", f[c]).alias(c) for c in cols])
-    out = resolve_copies(fields, ["kind", *cols])
-    return out.where(F.col("kind") == "transfer").drop("kind")
+    return _fields_of(messages, "transfer", {c: f[c] for c in cols}, with_receipt=True)
 
 
 def deposits(messages: DataFrame) -> DataFrame:
     """Amount, date and sender of every distinct direct-deposit receipt."""
-    per_copy = per_copy_decoded(messages)
     f = deposit_fields(F.col("body"))
-    cols = ("amount", "transaction_date", "description")
-    fields = per_copy.select(*MESSAGE_KEY, "internal_date", "raw", "kind",
-                             *[F.when(F.col("kind") == "deposit", f[c]).alias(c) for c in cols])
-    out = resolve_copies(fields, ["kind", *cols])
-    return out.where(F.col("kind") == "deposit").drop("kind")
+    return _fields_of(messages, "deposit", {c: f[c] for c in ("amount", "transaction_date", "description")})
 
 
 OUTCOME_COLUMNS = [
-    "decoded", "subject", "kind", "received_at", "amount", "amount_text", "transaction_date", "description", "reject_reason",
-    "is_transaction",
+    "decoded", "subject", "kind", "received_at", "amount", "amount_text", "transaction_date", "description",
+    "reject_reason", "is_transaction",
 ]
 
 
-def per_copy_outcomes(messages: DataFrame) -> DataFrame:
-    """Every exported copy with its kind, extracted fields and reject reason.
+def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Kind, extracted fields and reject reason of each winning copy.
 
-    ``reject_reason`` is null both for a copy that becomes a transaction and
-    for a decodable, subject-bearing copy routed ``other``; ``is_transaction``
-    tells the two apart.
+    ``reject_reason`` is null both for a message that becomes a transaction and
+    for a decodable, subject-bearing message routed ``other``;
+    ``is_transaction`` tells the two apart.  Other columns of ``winners``
+    (besides headers, and raw unless ``keep_raw``) are kept.
     """
-    routed = per_copy_decoded(messages, with_receipt=True)
+    routed = decoded(winners, with_receipt=True)
     body, kind = F.col("body"), F.col("kind")
     card, dep = card_fields(body), deposit_fields(body)
     xfer = transfer_fields(body, F.col("received_at"))
@@ -212,10 +211,10 @@ def per_copy_outcomes(messages: DataFrame) -> DataFrame:
     def by_kind(name: str) -> Column:
         return F.when(kind == "card", card[name]).when(kind == "transfer", xfer[name]).when(kind == "deposit", dep[name])
 
+    dropped = ("headers",) if keep_raw else ("raw", "headers")
+    carried = [c for c in winners.columns if c not in dropped]
     fields = routed.select(
-        *MESSAGE_KEY,
-        "internal_date",
-        "raw",
+        *carried,
         "decoded",
         "subject",
         "kind",
@@ -235,14 +234,13 @@ def per_copy_outcomes(messages: DataFrame) -> DataFrame:
         .when(alert & pattern_miss, F.lit("missing field"))
         .when((F.col("kind") == "transfer") & F.col("received_at").isNull(), F.lit("no receipt time"))
     )
-    return fields.select(
-        "*", reason.alias("reject_reason"), (alert & reason.isNull()).alias("is_transaction")
-    )
+    out = fields.select("*", reason.alias("reject_reason"), (alert & reason.isNull()).alias("is_transaction"))
+    return sealed(out)
 
 
 def extraction_outcomes(messages: DataFrame) -> DataFrame:
-    """One row per distinct message with its resolved extraction outcome."""
-    return resolve_copies(per_copy_outcomes(messages), OUTCOME_COLUMNS)
+    """One row per distinct message with its extraction outcome."""
+    return outcomes_of(winning_copies(messages))
 
 
 def transaction_rows(outcomes: DataFrame, as_of: Column, amount_as_text: bool = False) -> DataFrame:

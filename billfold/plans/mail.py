@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import BANK_LABEL, DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, run_dir, use_utc
+from billfold.config import BANK_LABEL, DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, run_dir, shared_dir, use_utc
 from billfold.functions.dates import parse_long_date
 from billfold.functions.ids import uuid5_dns
+from billfold.functions.mime import first_received_at
 from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
@@ -183,11 +184,10 @@ def mailbox_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.payload_bodies(msgs.join(listed, M.MESSAGE_KEY, "left_semi"))
 
 
-def _labelled_outcomes(msgs: DataFrame, labels: list[str]) -> DataFrame:
-    """Resolved extraction outcome of every message with a copy carrying all labels."""
-    flags = msgs.select(*M.MESSAGE_KEY, MB.has_labels(F.col("label_ids"), labels, "all").alias("labelled"))
-    scanned = flags.where("labelled").select(*M.MESSAGE_KEY).distinct()
-    return M.extraction_outcomes(msgs.join(scanned, M.MESSAGE_KEY, "left_semi"))
+def _labelled_winners(msgs: DataFrame, labels: list[str]) -> DataFrame:
+    """Winning copy of every message, flagged when any copy carries all labels."""
+    flag = F.max(MB.has_labels(F.col("label_ids"), labels, "all"))
+    return M.winning_copies(msgs, {"labelled": flag})
 
 
 def ingest_mail_alerts(
@@ -208,8 +208,10 @@ def ingest_mail_alerts(
     msgs = _mail(spark, tables_dir, MAIL_COLUMNS)
     log = read_table(spark, tables_dir, "message_cursors")
     out_dir = out_dir or run_dir(spark, "ingest")
-    outcomes = _labelled_outcomes(msgs, labels)
-    scanned = MB.since_cursor(outcomes, MB.cursor_times(M.received_times(msgs), log))
+    winners = _labelled_winners(msgs, labels)
+    receipts = winners.select(*M.MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
+    outcomes = M.outcomes_of(winners.where("labelled").drop("labelled"))
+    scanned = MB.since_cursor(outcomes, MB.cursor_times(receipts, log))
     scanned = write_table(scanned, f"{out_dir}/scan")
     records = M.transaction_rows(scanned, _as_of(as_of))
     write_topic(records, f"{out_dir}/transactions", TRANSACTION_COLUMNS)
@@ -223,19 +225,22 @@ def ingest_mail_alerts(
 
 
 def incremental_ingest_rounds(spark: SparkSession, tables_dir: str, labels: list[str] | None = None) -> DataFrame:
-    """Replay monthly cursor-based ingestion through 2024; first round per transaction."""
+    """Replay monthly cursor-based ingestion through 2024; first round per transaction.
+
+    One aggregation gives each message's winning copy and the first round in
+    which a copy carrying the labels is seen; only messages seen in some round
+    are decoded.
+    """
     labels = DEFAULT_LABELS if labels is None else labels
     msgs = _mail(spark, tables_dir, MAIL_COLUMNS)
-    firsts = (
-        msgs.where(MB.has_labels(F.col("label_ids"), labels, "all"))
-        .select(*M.MESSAGE_KEY, MB.month_round(F.col("internal_date")).alias("first_round"))
-        .where(F.col("first_round").isNotNull())
-        .groupBy(*M.MESSAGE_KEY)
-        .agg(F.min("first_round").alias("first_round"))
-    )
-    outcomes = M.extraction_outcomes(msgs.join(firsts, M.MESSAGE_KEY, "left_semi"))
-    seen = outcomes.join(firsts, M.MESSAGE_KEY).select(*M.MESSAGE_KEY, "first_round", "received_at", "is_transaction")
-    rounds = MB.first_scan_rounds(seen.where("is_transaction"))
+    seen_round = F.when(MB.has_labels(F.col("label_ids"), labels, "all"), MB.month_round(F.col("internal_date")))
+    winners = M.winning_copies(msgs, {"first_round": F.min(seen_round)})
+    outcomes = M.outcomes_of(winners.where(F.col("first_round").isNotNull()))
+    # The small per-transaction table feeds both the per-round maxima and the
+    # final join; checkpointing it keeps decoding from running twice.
+    shared_dir(spark)
+    seen = outcomes.where("is_transaction").select(*M.MESSAGE_KEY, "first_round", "received_at").checkpoint()
+    rounds = MB.first_scan_rounds(seen)
     return rounds.select(*M.MESSAGE_KEY, uuid5_dns(F.col("message_id")).alias("id"), F.col("round").cast("int"))
 
 

@@ -66,9 +66,9 @@ def ingest_mail_stream(
     as_of_col = F.lit(as_of).cast("timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.where(MB.has_labels(F.col("label_ids"), labels, "all"))
-        per_copy = M.per_copy_outcomes(labelled)
-        outcomes = M.resolve_copies(per_copy, M.OUTCOME_COLUMNS + ["internal_date", "raw"]).cache()
+        flag = F.max(MB.has_labels(F.col("label_ids"), labels, "all"))
+        winners = M.winning_copies(batch, {"labelled": flag}).where("labelled").drop("labelled")
+        outcomes = M.outcomes_of(winners, keep_raw=True).cache()
         try:
             records = M.transaction_rows(outcomes, as_of_col)
             keyed = records.join(outcomes.select(*M.MESSAGE_KEY, "internal_date", "raw"), M.MESSAGE_KEY)
