@@ -22,6 +22,8 @@ from billfold.sources.sinks import write_table, write_topic
 from billfold.sources.tables import read_table
 
 MAIL_COLUMNS = ["mailbox_id", "message_id", "thread_id", "label_ids", "internal_date", "raw", "payload"]
+# What resolving a message's copies needs: the key, the order and the content.
+COPY_COLUMNS = ["mailbox_id", "message_id", "internal_date", "raw", "payload"]
 TRANSACTION_COLUMNS = [
     "id", "mailbox_id", "message_id", "transaction_type", "amount", "transaction_date", "description",
     "updated_at", "pipeline_source",
@@ -39,32 +41,32 @@ def _as_of(as_of: str):
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject, content type and body text of every distinct exported message."""
-    return M.decode_messages(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw"]))
+    return M.decode_messages(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message labelled card, transfer, deposit or other."""
-    return M.route_alerts(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw"]))
+    return M.route_alerts(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def received_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt time of each distinct message from its first Received header."""
-    return M.received_times(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"]))
+    return M.received_times(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def card_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, date and merchant of each card alert."""
-    return M.card_charges(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw"]))
+    return M.card_charges(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, recipient, memo and receipt day of each sent-transfer receipt."""
-    return M.transfers(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"]))
+    return M.transfers(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, date and sender of each direct-deposit receipt."""
-    return M.deposits(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw"]))
+    return M.deposits(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def extract_transactions(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -89,7 +91,7 @@ def transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body text of each structured message payload."""
-    return M.payload_bodies(_mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"]))
+    return M.payload_bodies(_mail(spark, tables_dir, COPY_COLUMNS))
 
 
 def scan_mailbox(
@@ -102,13 +104,13 @@ def scan_mailbox(
 
 def messages_since_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages at or after each mailbox's cursor message."""
-    msgs = _mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"])
+    msgs = _mail(spark, tables_dir, COPY_COLUMNS)
     return MB.messages_since_cursor(msgs, read_table(spark, tables_dir, "message_cursors"))
 
 
 def latest_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mailbox's most recently received message."""
-    msgs = _mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"])
+    msgs = _mail(spark, tables_dir, COPY_COLUMNS)
     return MB.latest_message(M.received_times(msgs))
 
 
@@ -180,7 +182,7 @@ def attach_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mailbox_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded payload body of each message the change log lists as newly added."""
     listed = added_messages(spark, tables_dir).select(*M.MESSAGE_KEY).distinct()
-    msgs = _mail(spark, tables_dir, ["mailbox_id", "message_id", "internal_date", "raw", "payload"])
+    msgs = _mail(spark, tables_dir, COPY_COLUMNS)
     return M.payload_bodies(msgs.join(listed, M.MESSAGE_KEY, "left_semi"))
 
 
