@@ -86,6 +86,37 @@ def _split_head_body(text: Column) -> tuple[Column, Column]:
     return head, body
 
 
+def _transfer_encoding(header_block: Column) -> Column:
+    value = F.regexp_extract(header_block, r"(?im)^content-transfer-encoding:[ \t]*([^;\r\n]*)", 1)
+    return F.lower(F.trim(value))
+
+
+def quoted_printable_text(text: Column) -> Column:
+    """Quoted-printable text decoded as UTF-8; null if the bytes are not UTF-8.
+
+    Soft line breaks (``=`` at a line end) are removed and ``=XX`` becomes the
+    byte XX.  The escapes are rewritten as URL escapes (after protecting
+    ``%`` and ``+``) and decoded by ``try_url_decode``.
+    """
+    protected = F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
+    joined = F.regexp_replace(protected, r"=\r?\n", "")
+    escaped = F.regexp_replace(joined, r"=([0-9A-Fa-f]{2})", "%$1")
+    return F.call_function("try_url_decode", escaped)
+
+
+def decode_transfer(payload: Column, header_block: Column) -> Column:
+    """A payload with its base64 or quoted-printable transfer encoding undone.
+
+    Other encodings, and payloads that do not decode to UTF-8, stay as written.
+    """
+    cte = _transfer_encoding(header_block)
+    as_base64 = F.try_validate_utf8(base64_bytes(payload).cast("string"))
+    return F.coalesce(
+        F.when(cte == "base64", as_base64).when(cte == "quoted-printable", quoted_printable_text(payload)),
+        payload,
+    )
+
+
 def _drop_delimiter_rest(part: Column) -> Column:
     """A part's text without the blanks and line break that end its delimiter line."""
     rest = F.ltrim(part, F.lit(" \t"))
@@ -96,7 +127,7 @@ def _drop_delimiter_rest(part: Column) -> Column:
     )
 
 
-def _multipart_text(body: Column, boundary: Column) -> Column:
+def _multipart_text(body: Column, boundary: Column, transfer: bool = False) -> Column:
     """Join the top-level text parts of a multipart payload.
 
     One regular-expression split finds the delimiter lines (``--boundary`` at
@@ -114,17 +145,21 @@ def _multipart_text(body: Column, boundary: Column) -> Column:
 
     def part_text(p: Column) -> Column:
         head, payload = _split_head_body(_drop_delimiter_rest(p))
+        if transfer:
+            payload = decode_transfer(payload, head)
         return F.when(_media_type(head).startswith("text/"), payload).otherwise(F.lit(""))
 
     return F.array_join(F.transform(parts, part_text), "")
 
 
-def with_decoded_message(df: DataFrame, raw: str = "raw") -> DataFrame:
+def with_decoded_message(df: DataFrame, raw: str = "raw", transfer: bool = False) -> DataFrame:
     """Add ``decoded, subject, content_type, body`` decoded from column ``raw``.
 
     ``decoded`` is false when ``raw`` is not valid URL-safe base64 or its bytes
     are not UTF-8; then the other three columns are null.  The work is staged in
     successive projections so that each intermediate text is computed once.
+    With ``transfer`` the base64 and quoted-printable transfer encodings of text
+    payloads are undone; by default payloads stay as written.
     """
     staged = df.withColumn("_mime_bytes", base64_bytes(F.col(raw))).withColumn(
         "_mime_text", F.col("_mime_bytes").cast("string")
@@ -149,11 +184,12 @@ def with_decoded_message(df: DataFrame, raw: str = "raw") -> DataFrame:
     )
     media = F.col("content_type")
     payload = F.col("_mime_payload")
+    single = decode_transfer(payload, head) if transfer else payload
     body = (
-        F.when(media.startswith("text/"), payload)
+        F.when(media.startswith("text/"), single)
         .when(
             media.startswith("multipart/") & (F.col("_mime_boundary") != ""),
-            _multipart_text(payload, F.col("_mime_boundary")),
+            _multipart_text(payload, F.col("_mime_boundary"), transfer),
         )
         .otherwise(F.lit(""))
     )
@@ -171,14 +207,24 @@ RECEIVED_DATE = (
 )
 
 
-def first_received_at(headers: Column) -> Column:
+# The same date with either offset sign and the zone comment optional.
+RECEIVED_DATE_LENIENT = (
+    r"(?U)\b(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{1,2} (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+    r"\d{4} \d{2}:\d{2}:\d{2} [+-]\d{4}(?: \(\w{3}\))?"
+)
+
+
+def first_received_at(headers: Column, strict: bool = True) -> Column:
     """Receipt instant from the first header named exactly ``Received``.
 
     Null when there is no such header or its value holds no receipt date; later
-    Received headers are never consulted.
+    Received headers are never consulted.  ``strict`` requires a negative
+    offset and a three-letter zone comment; otherwise any offset is accepted
+    and the comment is optional.
     """
+    pattern = RECEIVED_DATE if strict else RECEIVED_DATE_LENIENT
     first = F.get(F.filter(headers, lambda h: h["name"] == F.lit("Received")), 0)["value"]
-    stamp = F.when(first.rlike(RECEIVED_DATE), F.regexp_extract(first, RECEIVED_DATE, 0))
+    stamp = F.regexp_substr(first, F.lit(pattern))
     # Drop the weekday and the zone comment, keep the numeric offset.
-    core = F.regexp_extract(stamp, r"^\w+, (.*) \(\w+\)$", 1)
+    core = F.regexp_extract(stamp, r"^\w+, (\d.*?[+-]\d{4})", 1)
     return F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss Z"))

@@ -158,6 +158,21 @@ def find_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.find_records(_ledger(spark, tables_dir), ids)
 
 
+def monthly_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money out and money in per calendar month and category of the merged ledger.
+
+    The ledger is taken after all classified records are applied; amounts are
+    summed as decimals so cents never drift.  Rows without a date or amount
+    still count as transactions; their month or total is null.
+    """
+    _, merged = merge.apply_changes(_ledger(spark, tables_dir), _changes(spark, tables_dir))
+    month = F.date_trunc("month", F.col("transaction_date")).alias("month")
+    return merged.groupBy(month, "category", "transaction_type").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(20,2)").alias("total"),
+    )
+
+
 # Monthly spending per category, the caller's question used by default.
 DEFAULT_LEDGER_SQL = """
 SELECT date_trunc('MONTH', transaction_date) AS month,

@@ -238,6 +238,13 @@ def feedback_stream(
 
     stream = file_stream(spark, responses_path, max_files_per_trigger)
     run_until_drained(stream, handle, f"{work_dir}/checkpoint", "feedback")
+    seen = _batches(spark, f"{work_dir}/responses")
+    if seen is not None:
+        responses = seen.drop("batch_id").dropDuplicates(["form_id", "response_id", "lastSubmittedTime"])
+        winners = R.winning_corrections(R.resolve_corrections(forms, responses))
+        # Corrections go to the ledger writer as change rows; answered forms close.
+        R.correction_changes(winners).write.mode("overwrite").parquet(f"{work_dir}/ledger_changes")
+        R.close_review_requests(forms, responses).write.mode("overwrite").parquet(f"{work_dir}/open_forms")
     return feedback_results(spark, forms, work_dir)
 
 
@@ -257,12 +264,3 @@ def feedback_results(spark: SparkSession, forms: DataFrame, work_dir: str) -> Da
         F.lit("correction").alias("kind"), F.col("record_id").alias("id"), "category", "response_id"
     )
     return manual_rows.unionByName(corrections)
-
-
-def correction_change_rows(spark: SparkSession, forms: DataFrame, work_dir: str) -> DataFrame | None:
-    """Winning corrections as change rows for the ledger writer."""
-    seen = _batches(spark, f"{work_dir}/responses")
-    if seen is None:
-        return None
-    responses = seen.drop("batch_id").dropDuplicates(["form_id", "response_id", "lastSubmittedTime"])
-    return R.correction_changes(R.winning_corrections(R.resolve_corrections(forms, responses)))
