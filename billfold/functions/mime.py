@@ -119,7 +119,7 @@ def decode_transfer(payload: Column, header_block: Column) -> Column:
 
 def _drop_delimiter_rest(part: Column) -> Column:
     """A part's text without the blanks and line break that end its delimiter line."""
-    rest = F.ltrim(part, F.lit(" \t"))
+    rest = F.when(part.startswith(" ") | part.startswith("\t"), F.ltrim(part, F.lit(" \t"))).otherwise(part)
     return (
         F.when(rest.startswith("\r\n"), F.substr(rest, F.lit(3), F.lit(_MAX_LEN)))
         .when(rest.startswith("\n"), F.substr(rest, F.lit(2), F.lit(_MAX_LEN)))
