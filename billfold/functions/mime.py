@@ -152,7 +152,9 @@ def _multipart_text(body: Column, boundary: Column, transfer: bool = False) -> C
     return F.array_join(F.transform(parts, part_text), "")
 
 
-def with_decoded_message(df: DataFrame, raw: str = "raw", transfer: bool = False) -> DataFrame:
+def with_decoded_message(
+    df: DataFrame, raw: str = "raw", transfer: bool = False, body_if=None
+) -> DataFrame:
     """Add ``decoded, subject, content_type, body`` decoded from column ``raw``.
 
     ``decoded`` is false when ``raw`` is not valid URL-safe base64 or its bytes
@@ -193,9 +195,9 @@ def with_decoded_message(df: DataFrame, raw: str = "raw", transfer: bool = False
         )
         .otherwise(F.lit(""))
     )
-    staged = staged.withColumn("subject", _header_value(head, "subject")).withColumn(
-        "body", F.when(F.col("decoded"), body)
-    )
+    staged = staged.withColumn("subject", _header_value(head, "subject"))
+    wanted = F.col("decoded") if body_if is None else F.col("decoded") & body_if(F.col("subject"))
+    staged = staged.withColumn("body", F.when(wanted, body))
     return staged.drop("_mime_bytes", "_mime_text", "_mime_head", "_mime_payload", "_mime_boundary")
 
 

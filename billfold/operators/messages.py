@@ -23,6 +23,7 @@ from billfold.functions.ids import uuid5_dns
 from billfold.functions.mime import first_received_at, with_decoded_message
 
 MESSAGE_KEY = ["mailbox_id", "message_id"]
+ALERT_KINDS = ("card", "transfer", "deposit")
 
 # Subjects that identify the three alert kinds.
 CARD_SUBJECT = "Credit card transaction exceeds alert limit you set"
@@ -87,12 +88,17 @@ def resolve_copies(per_copy: DataFrame, values: list[str]) -> DataFrame:
     return out.select(*MESSAGE_KEY, *[F.col("_best")[c].alias(c) for c in values])
 
 
-def decoded(winners: DataFrame, with_receipt: bool = False) -> DataFrame:
-    """Winning copies with decoded subject, content type, body and kind."""
+def decoded(winners: DataFrame, with_receipt: bool = False, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Winning copies with decoded subject, content type, body and kind.
+
+    With ``kinds`` only messages of those kinds get a body; routing needs the
+    subject alone, so other mail is never split into parts.
+    """
     rows = winners
     if with_receipt:
         rows = rows.withColumn("received_at", first_received_at(F.col("headers")))
-    out = with_decoded_message(rows, "raw")
+    body_if = None if kinds is None else (lambda subject: kind_of(subject).isin(*kinds))
+    out = with_decoded_message(rows, "raw", body_if=body_if)
     return out.withColumn("kind", kind_of(F.col("subject")))
 
 
@@ -124,7 +130,7 @@ def kind_of(subject: Column) -> Column:
 
 def route_alerts(messages: DataFrame) -> DataFrame:
     """Label every distinct message card, transfer, deposit or other."""
-    return decoded(winning_copies(messages)).select(*MESSAGE_KEY, "kind")
+    return decoded(winning_copies(messages), kinds=()).select(*MESSAGE_KEY, "kind")
 
 
 def received_times(messages: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def deposit_fields(body: Column) -> dict[str, Column]:
 
 
 def _fields_of(messages: DataFrame, kind: str, fields: dict[str, Column], with_receipt: bool = False) -> DataFrame:
-    rows = decoded(winning_copies(messages), with_receipt)
+    rows = decoded(winning_copies(messages), with_receipt, kinds=(kind,))
     picked = rows.select(*MESSAGE_KEY, "kind", *[v.alias(k) for k, v in fields.items()])
     return sealed(picked).where(F.col("kind") == kind).drop("kind")
 
@@ -203,7 +209,7 @@ def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``is_transaction`` tells the two apart.  Other columns of ``winners``
     (besides headers, and raw unless ``keep_raw``) are kept.
     """
-    routed = decoded(winners, with_receipt=True)
+    routed = decoded(winners, with_receipt=True, kinds=ALERT_KINDS)
     body, kind = F.col("body"), F.col("kind")
     card, dep = card_fields(body), deposit_fields(body)
     xfer = transfer_fields(body, F.col("received_at"))
