@@ -270,6 +270,9 @@ def mail_to_ledger(
         "updated_at", "pipeline_source",
         F.array(*[F.lit(c) for c in sorted(carried)]).alias("present"),
     )
-    _, merged = merge.insert_records(ledger, changes)
+    # The merge reads its changes twice (first change per id, then the fold);
+    # checkpointing the small change table keeps decoding from running twice.
+    shared_dir(spark)
+    _, merged = merge.insert_records(ledger, changes.checkpoint())
     out_dir = out_dir or run_dir(spark, "ledger")
     return write_table(merged, f"{out_dir}/ledger")
