@@ -175,6 +175,9 @@ def ledger_stream(
         known = ledger.select("id")
         if earlier is not None:
             known = known.unionByName(earlier.where(F.col("batch_id") < batch_id).select("id"))
+        # Only ids this batch touches matter; the batch's id set is the small
+        # side of the semi-join, so history is scanned but never shuffled.
+        known = known.join(changes.select("id").distinct(), "id", "left_semi")
         outcomes = merge.classify_changes(known, changes, merge.mode_by_source())
         outcomes.where("accepted").drop("accepted", "mode").write.mode("overwrite").parquet(
             batch_path(changes_dir, batch_id)

@@ -95,3 +95,13 @@ def test_uuid5_matches_standard_library(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "name STRING")
     got = [r.u for r in df.select(uuid5_dns(F.col("name")).alias("u")).collect()]
     assert got == [str(uuid.uuid5(uuid.NAMESPACE_DNS, n)) for n in names]
+
+
+def test_topic_reader_files_and_missing_kafka(spark, sf01):
+    from billfold.sources.topics import KAFKA_MISSING, read_topic
+
+    path = f"{sf01}/transaction_feed.parquet"
+    assert read_topic(spark, path).count() == spark.read.parquet(path).count()
+    with pytest.raises(RuntimeError, match="Kafka source is not on"):
+        read_topic(spark, {"kafka.bootstrap.servers": "localhost:1", "subscribe": "transactions"})
+    assert "spark-sql-kafka" in KAFKA_MISSING
