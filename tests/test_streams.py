@@ -104,3 +104,25 @@ def test_classify_stream_picks_up_new_model(spark, sf01, scratch):
     assert {r.model_version for r in out2.collect()} == {first, second}
     records = FD.read_transaction_feed(feed).where(F.col("topic") == "transactions")
     assert out1.count() == records.count()
+
+
+def test_ledger_stream_survives_a_retried_batch(spark, sf01, scratch):
+    feed = spark.read.parquet(f"{sf01}/transaction_feed.parquet")
+    landing = f"{scratch}/feed"
+    _land(feed, landing, "seq", 3)
+    ledger = spark.read.parquet(f"{sf01}/ledger.parquet")
+    work = f"{scratch}/ledger-retry"
+    jobs.ledger_stream(spark, landing, ledger, work, max_files_per_trigger=1)
+    commits = f"{work}/checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Forget that the last batch committed, as if the query died after writing its output;
+    # the restart runs the same batch id again.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    got = jobs.ledger_stream(spark, landing, ledger, work, max_files_per_trigger=1)
+    outcomes, want = merge.apply_changes(L._ledger(spark, sf01), L._changes(spark, sf01))
+    assert _rows(got, ["id"]) == _rows(want, ["id"])
+    requests = jobs.review_outbox(spark, work).select("record_id")
+    assert requests.count() == requests.distinct().count()
+    assert _rows(requests, ["record_id"]) == _rows(R.review_requests(outcomes).select("record_id"), ["record_id"])
