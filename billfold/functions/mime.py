@@ -40,11 +40,12 @@ def base64_bytes(text: Column) -> Column:
     """
     foreign = F.length(F.translate(text, _B64_CHARS, "")) > 0
     kept = F.when(foreign, F.regexp_replace(text, _B64_ALPHABET_DROP, "")).otherwise(text)
-    data = F.rtrim(kept, F.lit("="))
+    data = F.replace(kept, F.lit("="), F.lit(""))
     n = F.length(data)
     pad = F.length(kept) - n
     whole = (n % 4 == 0) | ((n % 4 == 2) & (pad >= 2)) | ((n % 4 == 3) & (pad >= 1))
-    valid = whole & (F.instr(data, "=") == 0)
+    first_pad = F.instr(kept, "=")
+    valid = whole & ((first_pad == 0) | (first_pad == n + 1))
     return F.when(valid, F.try_to_binary(F.translate(data, "-_", "+/"), F.lit("base64")))
 
 

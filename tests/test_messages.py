@@ -89,3 +89,22 @@ def test_field_extractors_match_model(mail):
     for k, g in xfers.items():
         e = expected[k]
         assert (g.amount, g.recipient, g.description, g.transaction_date) == mail_model.transfer(e["body"], e["received_at"])
+
+
+def test_base64_rule_matches_lenient_decoder(spark):
+    import base64
+    import binascii
+
+    from billfold.functions.mime import base64_bytes
+
+    # Made-up encodings: padding variants, line breaks, foreign characters.
+    cases = ["YWJj", "YWJjZA==", "YWJjZA=", "YWJjZA", "YWJjZ", "YWJj\nZGVm", "YWJj!!", "@@@@", "",
+             "YWJjZA===", "YWJ=", "-_-_", "YW Jj ZA", "w5FBTkTDmg"]
+    df = spark.createDataFrame([(c,) for c in cases], "t STRING")
+    got = [r.b for r in df.select(base64_bytes(F.col("t")).alias("b")).collect()]
+    for case, value in zip(cases, got):
+        try:
+            want = base64.urlsafe_b64decode(case)
+        except (binascii.Error, ValueError):
+            want = None
+        assert (bytes(value) if value is not None else None) == want, case
