@@ -14,8 +14,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,9 +173,29 @@ def text_pipeline(text_col: str = "description", smoothing: float = 1.0) -> Pipe
     ])
 
 
-def fit_text_model(rows: DataFrame, text_col: str = "description") -> PipelineModel:
-    """Fit the text pipeline on labelled rows (label in model order)."""
-    return text_pipeline(text_col).fit(with_label_metadata(rows.select(text_col, "label")))
+def neural_pipeline(text_col: str = "description", seed: int = 42, max_iter: int = 200) -> Pipeline:
+    """Description -> normalised tokens -> 64-value averaged word vectors -> 64-32-9 network.
+
+    The word vectors are learnt from the training descriptions (Word2Vec); the
+    network is a multilayer perceptron with one hidden layer of 32 units and a
+    softmax over the nine categories.
+    """
+    return Pipeline(stages=[
+        SQLTransformer(statement=_tokenizer_statement(text_col)),
+        Word2Vec(inputCol="tokens", outputCol="features", vectorSize=64, minCount=1, seed=seed),
+        MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[64, 32, N_CLASSES],
+                                       seed=seed, maxIter=max_iter),
+    ])
+
+
+def fit_text_model(rows: DataFrame, text_col: str = "description", kind: str = "bayes") -> PipelineModel:
+    """Fit the text pipeline on labelled rows (label in model order).
+
+    ``kind`` is ``bayes`` (token counts, naive Bayes; the default) or
+    ``neural`` (word vectors, multilayer perceptron).
+    """
+    pipeline = text_pipeline(text_col) if kind == "bayes" else neural_pipeline(text_col)
+    return pipeline.fit(with_label_metadata(rows.select(text_col, "label")))
 
 
 def scored(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -83,10 +83,14 @@ def _held_out(spark: SparkSession, tables_dir: str, seed: int = 1) -> tuple[Data
     return parts.where(F.col("split") != "test"), parts.where(F.col("split") == "test")
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    """Fit on the non-test split; predictions with their probability on the test split."""
+def train_classifier(spark: SparkSession, tables_dir: str, seed: int = 1, kind: str = "bayes") -> DataFrame:
+    """Fit on the non-test split; predictions with their probability on the test split.
+
+    ``kind`` picks the model: ``bayes`` (token counts) or ``neural`` (word
+    vectors and a small network).
+    """
     train, test = _held_out(spark, tables_dir, seed)
-    model = MD.fit_text_model(train)
+    model = MD.fit_text_model(train, kind=kind)
     return MD.scored(model, test.select("description", "label")).select(
         "description", "label", "predicted", "probability"
     )

@@ -101,3 +101,16 @@ def test_cross_validation_beats_majority(spark, sf01):
     assert folds[None].rows == sum(folds[f].rows for f in range(5))
     assert abs(folds[None].accuracy - sum(folds[f].accuracy for f in range(5)) / 5) < 1e-12
     assert all(folds[f].accuracy > 0.3 for f in range(5))
+
+
+def test_neural_option_beats_majority(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    train, _ = PM._held_out(spark, folder)
+    scored = PM.train_classifier(spark, folder, kind="neural").collect()
+    acc = sum(r.label == r.predicted for r in scored) / len(scored)
+    top = train.groupBy("label").count().orderBy(F.desc("count")).first()["count"] / train.count()
+    assert acc > top
+    by_text = {}
+    for r in scored:
+        by_text.setdefault(r.description, set()).add(r.predicted)
+    assert all(len(v) == 1 for v in by_text.values())
