@@ -128,6 +128,17 @@ def latest_history_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MB.latest_cursor(log, "history_id").select("mailbox_id", "id", "history_id", "updated_at")
 
 
+def append_to_log(log: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """Write the cursor log with ``rows`` appended as a new table; return the appended rows.
+
+    The appended rows are written first (their own folder) and the new log is
+    the stored log plus that folder, so the rows are computed once.
+    """
+    appended = write_table(rows.select(*log.columns), f"{path}_appended")
+    write_table(log.unionByName(appended), path)
+    return appended
+
+
 def _scan_receipts(msgs: DataFrame, cursors: DataFrame, labels: list[str]) -> DataFrame:
     """Receipt times of the labelled messages at or after each mailbox's cursor."""
     scanned = MB.scan_mailbox(msgs, labels, "all")
@@ -149,7 +160,7 @@ def advance_message_cursor(
     log = read_table(spark, tables_dir, "message_cursors")
     rows = MB.new_cursor_rows(MB.cursor_candidates(_scan_receipts(msgs, log, labels), _as_of(as_of)), log)
     out_dir = out_dir or run_dir(spark, "message-cursors")
-    return write_table(rows, f"{out_dir}/appended")
+    return append_to_log(log, rows, f"{out_dir}/message_cursors")
 
 
 def advance_history_cursor(
@@ -161,7 +172,7 @@ def advance_history_cursor(
     log = read_table(spark, tables_dir, "history_cursors")
     rows = MB.new_cursor_rows(MB.history_cursor_rows(history, log, _as_of(as_of)), log)
     out_dir = out_dir or run_dir(spark, "history-cursors")
-    return write_table(rows, f"{out_dir}/appended")
+    return append_to_log(log, rows, f"{out_dir}/history_cursors")
 
 
 def added_messages(spark: SparkSession, tables_dir: str, label: str = BANK_LABEL) -> DataFrame:
@@ -222,7 +233,7 @@ def ingest_mail_alerts(
     )
     write_table(rejected, f"{out_dir}/quarantine")
     cursor_rows = MB.new_cursor_rows(MB.cursor_candidates(scanned, _as_of(as_of)), log)
-    write_table(cursor_rows, f"{out_dir}/message_cursors_appended")
+    append_to_log(log, cursor_rows, f"{out_dir}/message_cursors")
     return records
 
 
