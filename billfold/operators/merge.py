@@ -21,7 +21,9 @@ window has to hold all changes of one id in one task, which matters when one
 id is replayed far more often than others.  The merged value of each column is
 the value of the last accepted change that carried it, else the stored one:
 ``max_by`` over ``seq`` per column, again a partial aggregate.  The result
-joins the stored ledger once on ``id``.
+joins the stored ledger once on ``id``.  The merged table needs no per-change
+status at all (see :func:`merge_changes`), so it costs one aggregation and
+one join.
 """
 
 from __future__ import annotations
@@ -88,20 +90,60 @@ def merge_folded(ledger: DataFrame, folded: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(ledger: DataFrame, changes: DataFrame, mode: Column) -> DataFrame:
+    """The ledger after applying ``changes`` in ``seq`` order, in one aggregation and one join.
+
+    Only an insert that is its id's first change can be accepted, and then
+    only for an id not stored yet; every other insert is refused and every
+    non-insert change is accepted.  So per id it is enough to know the first
+    change (``min_by``) and, per column, the last non-insert change carrying it
+    (``max_by``); both aggregate partially on the map side.  One full outer
+    join with the stored ledger decides whether the first insert counts and
+    which value is the latest.
+    """
+    rows = changes.where(F.col("id").isNotNull()).withColumn("_mode", mode)
+    not_insert = F.col("_mode") != F.lit(INSERT)
+    first = F.min_by(
+        F.struct(F.col("seq"), (F.col("_mode") == F.lit(INSERT)).alias("insert"), F.col("present"),
+                 *[F.col(c) for c in VALUE_COLUMNS]),
+        F.col("seq"),
+    ).alias("_first")
+    later = [
+        F.max_by(F.struct(F.col("seq"), F.col(c).alias("v")),
+                 F.when(not_insert & F.array_contains("present", c), F.col("seq"))).alias(f"_later_{c}")
+        for c in VALUE_COLUMNS
+    ]
+    folded = rows.groupBy("id").agg(first, *later)
+    old = ledger.select("id", F.lit(True).alias("_stored"), *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
+    joined = old.join(folded, "id", "full_outer")
+    first_counts = F.col("_first.insert") & F.col("_stored").isNull()
+
+    def value(c: str) -> Column:
+        from_first = F.when(first_counts & F.array_contains(F.col("_first.present"), c), F.col("_first.seq"))
+        later_seq = F.col(f"_later_{c}.seq")
+        use_first = from_first.isNotNull() & (later_seq.isNull() | (from_first > later_seq))
+        return (
+            F.when(use_first, F.col("_first")[c])
+            .when(later_seq.isNotNull(), F.col(f"_later_{c}.v"))
+            .otherwise(F.col(f"_old_{c}"))
+        )
+
+    return joined.select("id", *[value(c).alias(c) for c in VALUE_COLUMNS])
+
+
 def apply_changes(ledger: DataFrame, changes: DataFrame, mode: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply change rows in ``seq`` order; return ``(outcomes, merged_ledger)``.
 
     ``mode`` says how each change applies (``insert``, ``upsert`` or
     ``update``); by default email records insert and all others upsert.
     ``outcomes`` has one row per change: ``seq, id, status`` plus the change's
-    columns, ``mode`` and ``accepted``.
+    columns, ``mode`` and ``accepted``.  Both results are lazy: a caller that
+    needs only the merged ledger never computes per-change statuses.
     """
     if mode is None:
         mode = mode_by_source()
     ledger = ledger.select(*LEDGER_COLUMNS)
-    outcomes = classify_changes(ledger, changes, mode)
-    folded = fold_changes(outcomes.where(F.col("accepted")))
-    return outcomes, merge_folded(ledger, folded)
+    return classify_changes(ledger, changes, mode), merge_changes(ledger, changes, mode)
 
 
 def insert_records(ledger: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
