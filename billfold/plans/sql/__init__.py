@@ -20,6 +20,9 @@ STATEMENTS = {
     "classification_events": "classified_record_events.sql",
     "default_category": "user_category_or_guess.sql",
     "feedback_confusion": "reviewed_guess_answer_counts.sql",
+    "received_times": "first_received_header_times.sql",
+    "latest_message": "newest_received_message_per_mailbox.sql",
+    "messages_since_cursor": "messages_at_or_after_cursor.sql",
 }
 
 
