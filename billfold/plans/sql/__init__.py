@@ -23,6 +23,9 @@ STATEMENTS = {
     "received_times": "first_received_header_times.sql",
     "latest_message": "newest_received_message_per_mailbox.sql",
     "messages_since_cursor": "messages_at_or_after_cursor.sql",
+    "find_records": "ledger_rows_named_by_feed.sql",
+    "resolve_corrections": "latest_answer_per_review_form.sql",
+    "added_messages": "bank_labelled_additions_after_cursor.sql",
 }
 
 
