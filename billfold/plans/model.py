@@ -8,14 +8,13 @@ written after the save finishes, so a reader never loads a half-written model.
 from __future__ import annotations
 
 import datetime
-import os
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import CATEGORIES, local_path, run_dir, shared_dir, use_utc
+from billfold.config import CATEGORIES, list_names, path_exists, run_dir, shared_dir, use_utc
 from billfold.operators import model as MD
 from billfold.operators import review as R
 from billfold.sources import feed as FD
@@ -136,10 +135,9 @@ def publish_model(model: PipelineModel, model_dir: str) -> str:
 
 def latest_model_version(model_dir: str) -> str | None:
     """The newest complete version under ``model_dir``, or None."""
-    base = local_path(model_dir)
-    if not os.path.isdir(base):
-        return None
-    done = sorted(v for v in os.listdir(base) if os.path.exists(os.path.join(base, v, COMPLETE_MARKER)))
+    spark = SparkSession.getActiveSession()
+    base = model_dir.rstrip("/")
+    done = sorted(v for v in list_names(spark, base) if path_exists(spark, f"{base}/{v}/{COMPLETE_MARKER}"))
     return done[-1] if done else None
 
 

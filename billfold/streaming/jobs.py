@@ -14,13 +14,11 @@ again with the same ``work_dir`` resumes from the checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, local_path, use_utc
+from billfold.config import DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, list_names, use_utc
 from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
@@ -36,9 +34,8 @@ TRANSACTION_COLUMNS = [
 
 
 def _batches(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    if not os.path.isdir(local_path(base)) or not any(
-        n.startswith("batch_id=") for n in os.listdir(local_path(base))
-    ):
+    """Everything a stream wrote under ``base`` (one folder per batch id), or None."""
+    if not any(n.startswith("batch_id=") for n in list_names(spark, base)):
         return None
     return spark.read.format(fmt).load(base)
 
