@@ -124,7 +124,7 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_model(model: PipelineModel, model_dir: str) -> str:
     """Save ``model`` as a new version under ``model_dir`` and mark it complete last."""
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{model_dir.rstrip('/')}/{version}"
     model.save(path)
