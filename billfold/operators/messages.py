@@ -159,12 +159,66 @@ def transfer_fields(body: Column, received_at: Column) -> dict[str, Column]:
     }
 
 
+_MAX_LEN = 2147483647
+
+
+def _after(text: Column, literal: str) -> Column:
+    """The text after the first occurrence of ``literal``; null when it is absent."""
+    pos = F.instr(text, literal)
+    return F.when(pos > 0, F.substr(text, pos + len(literal), F.lit(_MAX_LEN)))
+
+
+def _after_match(text: Column, pattern: str) -> Column:
+    """The text after the first match of ``pattern``; null when nothing matches."""
+    hit = F.regexp_substr(text, F.lit(pattern))
+    return F.when(hit.isNotNull(), F.substr(text, F.instr(text, hit) + F.length(hit), F.lit(_MAX_LEN)))
+
+
+def labelled_cell(body: Column, label: str, value: str) -> Column:
+    """First group of ``label.*?<td.*?>\\s*(value)\\s*</td>`` in linear time.
+
+    ``.`` crosses lines and the first match counts.  The match must start at
+    the first ``label``; the first ``<td`` after it always serves, because its
+    lazy ``.*?>`` can stretch to any later ``>``; the capture is then the first
+    ``>\\s*(value)\\s*</td>`` after that ``<td``.  The nested lazy form
+    backtracks quadratically on a long body that almost matches.
+    """
+    rest = _after(_after(body, label), "<td")
+    return first_group(rest, r"(?sU)>\s*" + value + r"\s*</td>")
+
+
+def deposit_amount(body: Column) -> Column:
+    """The amount digits of a deposit body in linear time.
+
+    Same result as ``Amount:.*?<td.*?>\\s*\\$\\s*</td>\\s*<td.*?>\\s*(AMT)\\s*</td>``:
+    the lazy pattern settles on the first ``$`` cell after the first ``<td``
+    that follows ``Amount:``, then on the first amount cell after the ``<td``
+    that follows that ``$`` cell.
+    """
+    rest = _after(_after(body, "Amount:"), "<td")
+    after_dollar = _after_match(rest, r"(?sU)>\s*\$\s*</td>\s*<td")
+    return first_group(after_dollar, r"(?sU)>\s*" + AMT + r"\s*</td>")
+
+
+def deposit_sender(body: Column) -> Column:
+    """First group of ``From:.*?<td.*?>\\s*(.+?)\\s*</td>`` in linear time.
+
+    After the first ``<td`` following ``From:`` the lazy pattern takes the
+    first ``>``: if the rest cannot match there, it cannot match at any later
+    ``>`` either.  The remaining match is anchored at that ``>``.
+    """
+    rest = _after(_after(body, "From:"), "<td")
+    tag_end = F.instr(rest, ">")
+    from_tag = F.when(tag_end > 0, F.substr(rest, tag_end, F.lit(_MAX_LEN)))
+    return first_group(from_tag, r"(?sU)^>\s*(.+?)\s*</td>")
+
+
 def deposit_fields(body: Column) -> dict[str, Column]:
     """Amount, date and sender of a direct deposit laid out in table cells."""
-    sender = first_group(body, DEPOSIT_SENDER)
+    sender = deposit_sender(body)
     return {
-        **amount_fields(first_group(body, DEPOSIT_AMOUNT)),
-        "transaction_date": first_group(body, DEPOSIT_DATE),
+        **amount_fields(deposit_amount(body)),
+        "transaction_date": labelled_cell(body, "On:", DATE),
         "sender": sender,
         "description": F.concat(F.lit("Sender: "), sender),
     }
