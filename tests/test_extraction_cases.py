@@ -74,3 +74,34 @@ def test_literal_cases(spark):
     assert rej["no-subject"] == "no subject"
     assert "fwd-card" not in tx and "fwd-card" not in rej
     assert "unrelated" not in tx and "unrelated" not in rej
+
+
+def test_linear_deposit_fields_match_lazy_patterns(spark):
+    import re
+
+    # Made-up deposit fragments, including near misses and cells skipped by the lazy patterns.
+    bodies = [
+        "Amount:<td>$</td><td>x</td><td>1.00</td>",
+        "Amount:<td>foo</td><td> $ </td> <td a>  12,345.00 </td>",
+        "<td>$</td>Amount:<td>1.00</td>",
+        "Amount: no cells",
+        "<tr><td>Amount:</td>" + "<td class=\"c\">x</td>" * 300 + "<td>$</td><td>9.99</td>",
+        "From:<td></td></td>", "From:<td>  A  B </td>", "From:<td>", "From:<td></td>",
+        "From: <td class='x'>\n Ann \n</td><td>Bo</td>",
+        "On:<td>x</td><td>March 07, 2024</td>", "On:<td>March 7, 2024</td>",
+    ]
+    df = spark.createDataFrame([(b,) for b in bodies], "body STRING")
+    got = df.select(
+        M.deposit_amount(F.col("body")).alias("a"),
+        M.labelled_cell(F.col("body"), "On:", M.DATE).alias("d"),
+        M.deposit_sender(F.col("body")).alias("s"),
+    ).collect()
+    patterns = {
+        "a": r"Amount:.*?<td.*?>\s*\$\s*</td>\s*<td.*?>\s*([\d,]+\.\d{2})\s*</td>",
+        "d": r"On:.*?<td.*?>\s*(\w+\s\d{2},\s\d{4})\s*</td>",
+        "s": r"From:.*?<td.*?>\s*(.+?)\s*</td>",
+    }
+    for body, row in zip(bodies, got):
+        for key, pattern in patterns.items():
+            m = re.search(pattern, body, re.DOTALL)
+            assert row[key] == (m.group(1) if m else None), (key, body[:60])
