@@ -30,8 +30,10 @@ CARD_SUBJECT = "Credit card transaction exceeds alert limit you set"
 DEPOSIT_SUBJECT = "Receipt: Direct Deposit Received"
 TRANSFER_SUBJECT = r"(?U)You sent \$[\d,]+\.\d{2} to "
 
-# Field patterns of the three alert layouts.  ``(?s)`` lets ``.`` cross line
-# breaks, ``(?U)`` gives ``\d``, ``\w`` and ``\s`` their Unicode meaning.
+# Field patterns of the three alert layouts, as written.  ``(?s)`` lets ``.``
+# cross line breaks, ``(?U)`` gives ``\d``, ``\w`` and ``\s`` their Unicode
+# meaning.  Patterns with two lazy wildcards in a row are computed below in
+# linear time with the same first groups (deposit cells, memo, HTML merchant).
 AMT = r"([\d,]+\.\d{2})"
 DATE = r"(\w+\s\d{2},\s\d{4})"
 CARD_AMOUNT = r"(?sU)Amount:.*?\*\$" + AMT + r"\*"
@@ -139,12 +141,39 @@ def received_times(messages: DataFrame) -> DataFrame:
     return winners.select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
 
 
+_MAX_LEN = 2147483647
+
+
+def _after(text: Column, literal: str) -> Column:
+    """The text after the first occurrence of ``literal``; null when it is absent."""
+    pos = F.instr(text, literal)
+    return F.when(pos > 0, F.substr(text, pos + len(literal), F.lit(_MAX_LEN)))
+
+
+def _after_match(text: Column, pattern: str) -> Column:
+    """The text after the first match of ``pattern``; null when nothing matches."""
+    hit = F.regexp_substr(text, F.lit(pattern))
+    return F.when(hit.isNotNull(), F.substr(text, F.instr(text, hit) + F.length(hit), F.lit(_MAX_LEN)))
+
+
+def bold_after(body: Column, label: str, trim: bool) -> Column:
+    """First group of ``label.*?<b>(.*?)</b>`` (or ``\\s*(.+?)\\s*</b>`` with ``trim``) in linear time.
+
+    The lazy pattern settles on the first ``<b>`` after the first ``label``: if
+    the rest cannot match there, it cannot match at any later ``<b>``, whose
+    remaining text is a suffix.  The rest is matched anchored at that ``<b>``.
+    """
+    rest = _after(_after(body, label), "<b>")
+    inner = r"(?sU)^\s*(.+?)\s*</b>" if trim else r"(?sU)^(.*?)</b>"
+    return first_group(rest, inner)
+
+
 def card_fields(body: Column) -> dict[str, Column]:
     """Amount, date and merchant of a card alert; each field falls back to HTML alone."""
     return {
         **amount_fields(F.coalesce(first_group(body, CARD_AMOUNT), first_group(body, CARD_AMOUNT_HTML))),
         "transaction_date": F.coalesce(first_group(body, CARD_DATE), first_group(body, CARD_DATE_HTML)),
-        "description": F.coalesce(first_group(body, CARD_WHERE), first_group(body, CARD_WHERE_HTML)),
+        "description": F.coalesce(first_group(body, CARD_WHERE), bold_after(body, "Where:", trim=False)),
     }
 
 
@@ -154,26 +183,11 @@ def transfer_fields(body: Column, received_at: Column) -> dict[str, Column]:
     return {
         **amount_fields(F.regexp_extract(sent, TRANSFER_SENT, 1)),
         "recipient": F.regexp_extract(sent, TRANSFER_SENT, 2),
-        "description": first_group(body, TRANSFER_MEMO),
+        "description": bold_after(body, "Your message", trim=True),
         "transaction_date": long_date(received_at),
     }
 
 
-_MAX_LEN = 2147483647
-
-
-def _after(text: Column, literal: str) -> Column:
-    """The text after the first occurrence of ``literal``; null when it is absent."""
-    pos = F.instr(text, literal)
-    return F.when(pos > 0, F.substr(text, pos + len(literal), F.lit(_MAX_LEN)))
-
-
-def _after_match(text: Column, pattern: str) -> Column:
-    """The text after the first match of ``pattern``; null when nothing matches."""
-    hit = F.regexp_substr(text, F.lit(pattern))
-    return F.when(hit.isNotNull(), F.substr(text, F.instr(text, hit) + F.length(hit), F.lit(_MAX_LEN)))
-
-
 def labelled_cell(body: Column, label: str, value: str) -> Column:
     """First group of ``label.*?<td.*?>\\s*(value)\\s*</td>`` in linear time.
 

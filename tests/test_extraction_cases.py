@@ -105,3 +105,20 @@ def test_linear_deposit_fields_match_lazy_patterns(spark):
         for key, pattern in patterns.items():
             m = re.search(pattern, body, re.DOTALL)
             assert row[key] == (m.group(1) if m else None), (key, body[:60])
+
+
+def test_linear_bold_fields_match_lazy_patterns(spark):
+    import re
+
+    # Made-up memo and merchant fragments, including near misses.
+    bodies = ["Where:<b></b>", "Where: x <b> A </b><b>B</b>", "Where:<b>", "Your message<b></b></b>",
+              "Your message <b>  memo  </b>", "Your message<b>\n x \n</b>", "Your message<b></b>",
+              "<b>a</b>Your message<b>b</b>", "Your message<b>" + "x" * 5000]
+    df = spark.createDataFrame([(b,) for b in bodies], "body STRING")
+    got = df.select(M.bold_after(F.col("body"), "Where:", trim=False).alias("w"),
+                    M.bold_after(F.col("body"), "Your message", trim=True).alias("m")).collect()
+    for body, row in zip(bodies, got):
+        w = re.search(r"Where:.*?<b>(.*?)</b>", body, re.DOTALL)
+        m = re.search(r"Your message.*?<b>\s*(.+?)\s*</b>", body, re.DOTALL)
+        assert row.w == (w.group(1) if w else None), body
+        assert row.m == (m.group(1) if m else None), body
