@@ -26,6 +26,7 @@ STATEMENTS = {
     "find_records": "ledger_rows_named_by_feed.sql",
     "resolve_corrections": "latest_answer_per_review_form.sql",
     "added_messages": "bank_labelled_additions_after_cursor.sql",
+    "advance_history_cursor": "history_cursors_to_append.sql",
 }
 
 
