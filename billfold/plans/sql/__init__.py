@@ -27,6 +27,7 @@ STATEMENTS = {
     "resolve_corrections": "latest_answer_per_review_form.sql",
     "added_messages": "bank_labelled_additions_after_cursor.sql",
     "advance_history_cursor": "history_cursors_to_append.sql",
+    "advance_message_cursor": "message_cursors_to_append.sql",
 }
 
 
