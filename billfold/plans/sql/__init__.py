@@ -28,6 +28,7 @@ STATEMENTS = {
     "added_messages": "bank_labelled_additions_after_cursor.sql",
     "advance_history_cursor": "history_cursors_to_append.sql",
     "advance_message_cursor": "message_cursors_to_append.sql",
+    "manual_transactions": "manual_entry_records.sql",
 }
 
 
