@@ -29,6 +29,10 @@ STATEMENTS = {
     "advance_history_cursor": "history_cursors_to_append.sql",
     "advance_message_cursor": "message_cursors_to_append.sql",
     "manual_transactions": "manual_entry_records.sql",
+    "labelled_training_rows": "descriptions_with_model_labels.sql",
+    "training_set": "ledger_rows_with_model_labels.sql",
+    "feedback_accuracy": "kept_guess_shares.sql",
+    "apply_category_corrections": "ledger_rows_after_corrections.sql",
 }
 
 
