@@ -33,6 +33,12 @@ STATEMENTS = {
     "training_set": "ledger_rows_with_model_labels.sql",
     "feedback_accuracy": "kept_guess_shares.sql",
     "apply_category_corrections": "ledger_rows_after_corrections.sql",
+    "merged_ledger": "ledger_after_classified_records.sql",
+    "rebuild_ledger_from_feed": "ledger_rebuilt_from_classified_records.sql",
+    "apply_ledger_changes": "statuses_of_classified_records.sql",
+    "insert_records": "statuses_as_inserts.sql",
+    "upsert_records": "statuses_as_upserts.sql",
+    "update_records": "statuses_as_updates.sql",
 }
 
 
