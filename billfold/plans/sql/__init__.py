@@ -39,6 +39,8 @@ STATEMENTS = {
     "insert_records": "statuses_as_inserts.sql",
     "upsert_records": "statuses_as_upserts.sql",
     "update_records": "statuses_as_updates.sql",
+    "conform_transactions": "topic_records_cast_to_ledger_types.sql",
+    "monthly_category_spend": "monthly_spend_by_category.sql",
 }
 
 

@@ -71,10 +71,10 @@ SELECT coalesce(l.id, f.id) AS id,
        CASE WHEN f.message_id IS NOT NULL THEN f.message_id.v ELSE l.message_id END AS message_id,
        CASE WHEN f.transaction_type IS NOT NULL THEN f.transaction_type.v ELSE l.transaction_type END AS transaction_type,
        CASE WHEN f.amount IS NOT NULL THEN f.amount.v ELSE l.amount END AS amount,
-       CASE WHEN f.transaction_date IS NOT NULL THEN f.transaction_date.v::TIMESTAMPTZ ELSE l.transaction_date END AS transaction_date,
+       CASE WHEN f.transaction_date IS NOT NULL THEN timezone('UTC', f.transaction_date.v) ELSE l.transaction_date END AS transaction_date,
        CASE WHEN f.description IS NOT NULL THEN f.description.v ELSE l.description END AS description,
        CASE WHEN f.category_ml IS NOT NULL THEN f.category_ml.v ELSE l.category_ml END AS category_ml,
        CASE WHEN f.category IS NOT NULL THEN f.category.v ELSE l.category END AS category,
-       CASE WHEN f.updated_at IS NOT NULL THEN f.updated_at.v::TIMESTAMPTZ ELSE l.updated_at END AS updated_at,
+       CASE WHEN f.updated_at IS NOT NULL THEN timezone('UTC', f.updated_at.v) ELSE l.updated_at END AS updated_at,
        CASE WHEN f.pipeline_source IS NOT NULL THEN f.pipeline_source.v ELSE l.pipeline_source END AS pipeline_source
 FROM ledger AS l FULL OUTER JOIN folded AS f ON l.id = f.id
