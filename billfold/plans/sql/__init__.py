@@ -41,6 +41,7 @@ STATEMENTS = {
     "update_records": "statuses_as_updates.sql",
     "conform_transactions": "topic_records_cast_to_ledger_types.sql",
     "monthly_category_spend": "monthly_spend_by_category.sql",
+    "review_requests": "review_requests_for_new_email_records.sql",
 }
 
 
