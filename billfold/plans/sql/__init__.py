@@ -42,6 +42,7 @@ STATEMENTS = {
     "conform_transactions": "topic_records_cast_to_ledger_types.sql",
     "monthly_category_spend": "monthly_spend_by_category.sql",
     "review_requests": "review_requests_for_new_email_records.sql",
+    "decode_push_notifications": "push_envelope_status.sql",
 }
 
 
