@@ -2,13 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.llm.decontaminate import hit_words, is_contaminated, with_benchmark_matches
 from billfold.llm.minhash import near_duplicates
+from billfold.llm.packing import pack_documents
+from billfold.llm.pii import KINDS, personal_data, train_tagger
+from billfold.llm.quality import fit_quality_model, quality_score
 from billfold.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, by 3-word shingles at 85 percent?"""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, similarity_pct=85)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items?"""
+    found = with_benchmark_matches(
+        read_table(spark, tables_dir, "documents", ["doc_id", "text"]), read_table(spark, tables_dir, "benchmark")
+    )
+    matches = F.col("benchmark_matches")
+    return found.select(
+        "doc_id",
+        matches["n_words"].alias("n_words"),
+        hit_words(matches).alias("n_hit"),
+        F.size(matches["items"]).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", matches["items"]), 256).alias("items_sha256"),
+        is_contaminated(matches).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good is each document, judged by labelled ones?  A third of the ids is held out of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).where(~held_out)
+    score = quality_score(fit_quality_model(docs, labels), docs)
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document cut into power-of-two training sequences; a checksum stands for the ids of each."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What personal data does each document hold, and where?"""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", personal_data(train_tagger(docs), docs).alias("found"))
+    spans = F.col("found")
+
+    def written(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter(spans, lambda s: s["pattern"])
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")
+    )
