@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
 U64 = np.uint64
@@ -31,7 +32,15 @@ BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
 LOWERED_VALUES = BYTE_VALUES[_lowered]
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers a few megabytes of rows at a time, whatever the session's batch size."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def text_blocks(
+    column: pa.Array, block_bytes: int = BLOCK_BYTES, most_rows: int = 2000
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, offsets, bytes) of consecutive runs of rows; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -45,7 +54,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     first = 0
     while first < n:
         end = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        end = min(max(end, first + 1), n)
+        end = min(max(end, first + 1), first + most_rows, n)
         yield first, offsets[first : end + 1] - offsets[first], data[offsets[first] : offsets[end]]
         first = end
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from billfold.llm.arrays import (
-    LOWERED_VALUES, WORD_BYTES, Rolling, lists, text_blocks, union_length, word_hashes, words,
+    LOWERED_VALUES, WORD_BYTES, Rolling, bound_batches, text_blocks, union_length, word_hashes, words,
 )
 
 WINDOW = 13
@@ -162,6 +162,7 @@ def with_benchmark_matches(
     Null and empty texts have no words and no matches; items without words match
     nothing; items with equal ids count as one.  All columns of ``docs`` are kept.
     """
+    bound_batches(docs.sparkSession)
     sc = docs.sparkSession.sparkContext
     found: Column = F.lit(None).cast(FOUND)
     for ids, texts in _passes(benchmark, item_col, item_text_col):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.arrays import (
-    LOWERED_VALUES, NOT_SPACE, U64, Rolling, lists, mix, signed, text_blocks, word_hashes, words,
+    LOWERED_VALUES, NOT_SPACE, U64, Rolling, bound_batches, lists, mix, signed, text_blocks, word_hashes, words,
 )
 from billfold.llm.components import connected_components, saved
 
@@ -170,6 +170,7 @@ def near_duplicates(
     id belong to one component.  A null id stands for itself: its component id is null.
     Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     bands, rows = band_shape(similarity_pct / 100)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = saved(

@@ -7,41 +7,94 @@ no sequence holds text of two documents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
+
+from billfold.llm.arrays import bound_batches
 
 END_OF_TEXT = 1
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
+
+
+# How a tokenizer of this kind splits lower-cased text before it merges characters.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _class(kind: str) -> str:
+    return "".join(re.escape(chr(c)) for c in range(0x130) if unicodedata.category(chr(c))[0] == kind)
+
+
+# The same split for texts of plain Latin characters, which normalisation only lower-cases.
+# Letters come first: no other alternative starts with one.
+_WORDS = re.compile(
+    rf"[{_class('L')}]+|'s|'t|'re|'ve|'m|'ll|'d|[{_class('N')}]|[^\s{_class('L')}{_class('N')}]+"
+)
+_NOT_PLAIN = re.compile("[^\n\t -~\u00a1-\u012f]|<\\|")
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """A worker's encoder, which keeps the words it knows from task to task."""
+    return WordEncoder(path)
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that never joins characters across a space.
+    """Token ids of texts, exactly as the tokenizer gives them.
 
-    Each distinct word between spaces is tokenized once and then looked up.
+    A tokenizer that splits by ``SPLIT_PATTERN`` and marks word ends gives a word the
+    same ids wherever it stands.  Such words are tokenized once and then looked up;
+    texts with other than plain Latin characters, and other tokenizers, take the
+    tokenizer's own path.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        setup = json.loads(self._tokenizer.to_str())
+        self._by_word = SPLIT_PATTERN in json.dumps(setup["pre_tokenizer"], ensure_ascii=False).replace("\\\\", "\\")
+        self._by_word &= setup["model"].get("end_of_word_suffix") == "</w>" and '"Lowercase"' in json.dumps(setup)
         self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in texts]
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+            self._merger = Tokenizer(self._tokenizer.model)
+            self._merger.pre_tokenizer = Sequence(
+                [CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
+
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 500):
+            part = words[i : i + 500]
+            ids = np.array(self._merger.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            cuts = [0, *(4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()]
+            joined = ids.tobytes()
+            self._known.update(zip(part, (joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known = self._known
-        new = list({w for ws in split for w in ws if w not in known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in ws]), "<u4") for ws in split]
+        plain = [_WORDS.findall(t.lower()) if self._by_word and not _NOT_PLAIN.search(t) else None for t in texts]
+        self._learn(list(set().union(*filter(None, plain)).difference(self._known)))
+        look_up = self._known.__getitem__
+        return [
+            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            if words is None
+            else b"".join(map(look_up, words))
+            for text, words in zip(texts, plain, strict=True)
+        ]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -54,19 +107,19 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 def _cut(path: str, longest: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = _encoder(path)
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 rows, starts, lengths, tokens, sizes = [], [], [], [], []
                 for row, ids in enumerate(encoder.encode(texts)):
-                    whole, at = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4").tobytes(), 0
-                    for length in piece_lengths(len(ids) + 1, longest):
+                    whole, at = ids + END_OF_TEXT.to_bytes(4, "little"), 0
+                    for length in piece_lengths(len(whole) // 4, longest):
                         rows.append(row)
                         starts.append(at)
                         lengths.append(length)
-                        sizes.append(len(ids) + 1)
+                        sizes.append(len(whole) // 4)
                         tokens.append(whole[4 * at : 4 * (at + length)])
                         at += length
                 yield pa.RecordBatch.from_arrays(
@@ -93,6 +146,7 @@ def pack_documents(
     """
     if longest & (longest - 1):
         raise ValueError("longest must be a power of two")
+    bound_batches(docs.sparkSession)
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _cut(path=os.fspath(tokenizer_path), longest=longest),
         f"id {docs.schema[id_col].dataType.simpleString()}, start long, length long, doc_tokens long, ids binary",

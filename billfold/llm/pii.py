@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from billfold.llm.arrays import text_blocks
+from billfold.llm.arrays import bound_batches, text_blocks
 from billfold.llm.tagger import PAD, Tagger
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -142,6 +142,7 @@ def labelled_examples(contexts: list[str], count: int = 2000, seed: int = 1) ->
 
 def train_tagger(docs: DataFrame, text_col: str = "text", *, contexts: int = 400) -> Tagger:
     """Train on invented values set into short passages of at most ``contexts`` documents."""
+    bound_batches(docs.sparkSession)
     text = F.col(text_col)
     rows = (
         docs.where(F.length(text) > 0)
@@ -245,6 +246,7 @@ def personal_data(tagger: Tagger, docs: DataFrame, text_col: str = "text") -> Co
     Everything the fixed patterns match is reported with ``pattern`` true; the tagger
     adds spans that overlap none of these.  Null and empty texts have no spans.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def find(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:

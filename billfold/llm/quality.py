@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from billfold.llm.arrays import BYTE_VALUES, NOT_SPACE, Rolling, text_blocks, word_hashes, words
+from billfold.llm.arrays import BYTE_VALUES, NOT_SPACE, bound_batches, text_blocks, word_hashes, words
 
 FEATURES = 2048
 DIMENSIONS = 48
@@ -25,7 +25,7 @@ NEIGHBOURS = 15
 
 def features(column: pa.Array) -> Iterator[np.ndarray]:
     """One unit-length row per text: roots of trigram frequencies, and of repeated words."""
-    for _, offsets, data in text_blocks(column):
+    for _, offsets, data in text_blocks(column, most_rows=512):
         n = len(offsets) - 1
         row = np.repeat(np.arange(n, dtype=np.int64) * (FEATURES + 1), np.diff(offsets))
         code = data.astype(np.uint32)
@@ -78,6 +78,7 @@ def fit_quality_model(
     ``labels`` holds ids and 0/1 labels; rows without either are ignored, and so are
     labels of documents that are not in ``docs``.  At least one labelled document is needed.
     """
+    bound_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
@@ -105,13 +106,12 @@ def fit_quality_model(
 
 def quality_score(model: QualityModel, docs: DataFrame, text_col: str = "text") -> Column:
     """How likely each text has label 1, from 0 to 1.  A null text counts as an empty one."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            found = [
-                shared.value.score(rows[i : i + 512]) for rows in features(texts) for i in range(0, len(rows), 512)
-            ]
+            found = [shared.value.score(rows) for rows in features(texts)]
             yield pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return arrow_udf(score, "double")(F.col(text_col))
