@@ -25,7 +25,7 @@ from billfold.llm.arrays import bound_batches
 
 END_OF_TEXT = 1
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 
 # How a tokenizer of this kind splits lower-cased text before it merges characters.
@@ -75,9 +75,9 @@ class WordEncoder:
             )
 
     def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 500):
-            part = words[i : i + 500]
-            ids = np.array(self._merger.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        for i in range(0, len(words), 200):
+            part = words[i : i + 200]
+            ids = np.array(self._merger.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             cuts = [0, *(4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()]
             joined = ids.tobytes()
             self._known.update(zip(part, (joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))

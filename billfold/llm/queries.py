@@ -12,6 +12,8 @@ from billfold.llm.minhash import near_duplicates
 from billfold.llm.packing import pack_documents
 from billfold.llm.pii import KINDS, personal_data, train_tagger
 from billfold.llm.quality import fit_quality_model, quality_score
+from billfold.llm.substring_dedup import remove_repeated_passages
+from billfold.llm.suffix_dedup import remove_repeated_bytes
 from billfold.sources.tables import read_table
 
 
@@ -72,3 +74,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")
     )
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur elsewhere?"""
+    cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that occur earlier?"""
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
