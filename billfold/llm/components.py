@@ -59,3 +59,27 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
             )
             .distinct()
         )
+
+
+def in_block_pairs(members: DataFrame, group: str, member: str, size: int, *, disjoint: bool = False) -> DataFrame:
+    """Who meets whom when all members of a group are to be compared: adds ``part`` and ``side``.
+
+    A group of up to ``size`` members is one part.  A larger one is split into blocks,
+    and each pair of blocks is a part, so that no task holds more than two blocks.
+    ``side`` tells the two blocks of a part apart; it is -1 where a part is one block.
+    With ``disjoint`` every block is also a part of its own, so that comparing only
+    across sides elsewhere meets every pair exactly once.
+    """
+    blocks = F.ceil(F.col("members") / size)
+    paired = (
+        members.join(members.groupBy(group).agg(F.count("*").alias("members")), group)
+        .withColumn("block", F.pmod(F.xxhash64(member), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    )
+    if not disjoint:
+        paired = paired.where((F.col("other") != F.col("block")) | (F.col("members") <= size))
+    return (
+        paired.withColumn("part", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("side", F.when(F.col("other") == F.col("block"), -1).otherwise(F.col("block")).cast("long"))
+        .drop("members", "block", "other")
+    )

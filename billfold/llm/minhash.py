@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from billfold.llm.arrays import (
     LOWERED_VALUES, NOT_SPACE, U64, Rolling, bound_batches, lists, mix, signed, text_blocks, word_hashes, words,
 )
-from billfold.llm.components import connected_components, saved
+from billfold.llm.components import connected_components, in_block_pairs, saved
 
 SLOTS = 1 << 20
 COORDINATES = 100
@@ -188,16 +188,8 @@ def near_duplicates(
     candidates = connected_components(
         banded.join(shared.where("least < most"), "band").select(F.col("id").alias("a"), F.col("least").alias("b"))
     )
-    blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS)
-    placed = (
-        candidates.join(candidates.groupBy("component").agg(F.count("*").alias("members")), "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where((F.col("other") != F.col("block")) | (F.col("members") <= BLOCK_DOCUMENTS))
-        .select(
-            F.col("node").alias("id"),
-            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
-        )
+    placed = in_block_pairs(candidates, "component", "node", BLOCK_DOCUMENTS).select(
+        F.col("node").alias("id"), F.col("part").alias("group")
     )
     links = (
         texts.join(placed, "id")

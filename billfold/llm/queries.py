@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm.decontaminate import hit_words, is_contaminated, with_benchmark_matches
+from billfold.llm.embedding_dedup import near_duplicate_vectors
 from billfold.llm.minhash import near_duplicates
 from billfold.llm.packing import pack_documents
 from billfold.llm.pii import KINDS, personal_data, train_tagger
 from billfold.llm.quality import fit_quality_model, quality_score
+from billfold.llm.sharding import shard_by_size
 from billfold.llm.substring_dedup import remove_repeated_passages
 from billfold.llm.suffix_dedup import remove_repeated_bytes
+from billfold.llm.warc import archive_folder, read_archives, write_archives
 from billfold.sources.tables import read_table
 
 
@@ -86,3 +89,30 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without the 20-word passages that occur earlier?"""
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which vectors of one label point the same way, at a cosine of 0.93 or more?"""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Documents dealt into shards of nearly equal bytes, with their slot in the shard."""
+    placed = shard_by_size(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), shards)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: length, digest, and which repeat another's content."""
+    archives = write_archives(read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]), archive_folder(spark))
+
+    def page(reference: str) -> Column:
+        return F.regexp_extract(reference, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+
+    return read_archives(archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", F.substring_index("digest", ":", -1).alias("payload_digest"),
+        "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+    )
