@@ -3,8 +3,10 @@
 A window is ``width`` consecutive tokens (bytes or words) of one document.  Its key is
 the least hash among the short grams inside it, so equal windows have equal keys.
 Neighbouring windows with one key form a path.  Where every path with a key has the
-same content, whole paths are settled at once.  Only paths that branch, sharing a key
-but not all content, are taken apart into single windows.
+same content, whole paths are settled at once.  Paths that branch, sharing a key but not
+all content, are cut into pieces of a few windows.  What all windows of a piece have in
+common is the piece's key: unless it repeats, none of them does.  Only pieces that
+branch again are taken apart into single windows.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from billfold.llm.arrays import (
 from billfold.llm.components import saved
 
 NO_ID = -(2**63)
+PATHS = "key long, content long, id long, start int, count int, again boolean, twice boolean"
+PATH_COLUMNS = [c.split()[0] for c in PATHS.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,7 @@ class Windows:
     gram: int
     by_word: bool
     keep_first: bool  # the first of equal windows (least id, then least start) is no repeat
+    piece: int = 1  # windows in a piece; 1 takes branching paths apart at once
 
     def tokens(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A value per token, and each row's range of token numbers."""
@@ -79,12 +84,67 @@ def _paths(kind: Windows) -> Callable:
                         pa.array(again),
                         pa.array(np.logical_or.reduceat(twice, head)),
                     ],
-                    ["key", "content", "id", "start", "count", "again", "twice"],
+                    PATH_COLUMNS,
                 )
 
     return paths
 
 
+def _listed(batch: pa.RecordBatch, first: int, rows: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """(row, start, count) of the paths listed beside a block's texts, as far as they fit the text."""
+    starts, counts = (batch.column(c).slice(first, len(rows) - 1) for c in (2, 3))
+    row = np.repeat(np.arange(len(rows) - 1), starts.value_lengths().to_numpy())
+    starts, counts = (x.flatten().to_numpy().astype(np.int64) for x in (starts, counts))
+    fits = rows[row] + starts + counts - 1 + width <= rows[row + 1]
+    return row[fits], starts[fits], counts[fits]
+
+
+def _pieces(kind: Windows) -> Callable:
+    """Rows (id, text, starts, counts) to the pieces of these paths, as rows like those of ``_paths``."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = kind.width - kind.gram + 1
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, offsets, data in text_blocks(batch.column(1)):
+                values, rows = kind.tokens(data, offsets)
+                rolling = Rolling(values)
+                grams = rolling.windows(kind.gram)
+                row, start, count = _listed(batch, first, rows, kind.width)
+                # The gram that gives a path its key lies in its last window; pieces are counted from there.
+                last = rows[row] + start + count - 1
+                anchor = np.concatenate(
+                    [
+                        last[i : i + 1024] + grams[last[i : i + 1024, None] + np.arange(reach)].argmin(axis=1)
+                        for i in range(0, len(last), 1024)
+                    ]
+                    or [last]
+                )
+                nearest, farthest = (anchor - last) // kind.piece, (anchor - last + count - 1) // kind.piece
+                many = farthest - nearest + 1
+                path = np.repeat(np.arange(len(row)), many)
+                number = np.repeat(nearest - np.cumsum(many) + many, many) + np.arange(len(path))
+                core = anchor[path] - number * kind.piece  # start of the piece's last window, if the path has it
+                low = np.maximum(core - kind.piece + 1, (last - count + 1)[path])
+                high = np.minimum(core, last[path])
+                key = rolling.slices(core, core - kind.piece + 1 + kind.width)
+                content = rolling.slices(low, high + kind.width) + (core - low).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(signed(key)),
+                        pa.array(signed(content)),
+                        pa.array(ids[first + row[path]]),
+                        pa.array((low - rows[row[path]]).astype(np.int32)),
+                        pa.array((high - low + 1).astype(np.int32)),
+                        pa.array(np.zeros(len(path), bool)),
+                        pa.array(np.zeros(len(path), bool)),
+                    ],
+                    PATH_COLUMNS,
+                )
+
+    return pieces
+
+
 def _repeats(kind: Windows, same: np.ndarray, sure: np.ndarray) -> np.ndarray:
     """Which of sorted windows are repeats; ``same`` marks those equal to the one before.
 
@@ -109,11 +169,7 @@ def _single_windows(kind: Windows) -> Callable:
             for first, offsets, data in text_blocks(batch.column(1)):
                 values, rows = kind.tokens(data, offsets)
                 halves = Rolling(values).windows(half)
-                starts, counts = (batch.column(c).slice(first, len(rows) - 1) for c in (2, 3))
-                path_row = np.repeat(np.arange(len(rows) - 1), starts.value_lengths().to_numpy())
-                starts, counts = starts.flatten().to_numpy(), counts.flatten().to_numpy()
-                fits = rows[path_row] + starts + counts - 1 + kind.width <= rows[path_row + 1]
-                path_row, starts, counts = path_row[fits], starts[fits], counts[fits]
+                path_row, starts, counts = _listed(batch, first, rows, kind.width)
                 row = np.repeat(path_row, counts)
                 begin = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(len(row))
                 at = begin + rows[row]
@@ -175,19 +231,12 @@ def _compare(kind: Windows) -> Callable:
     return compare
 
 
-def with_repeats(
-    docs: DataFrame, kind: Windows, id_col: str, text_col: str, deal: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """(id, text, starts, ends): for each document the spans of tokens that repeat.
+def _settle(paths: DataFrame, kind: Windows) -> DataFrame:
+    """(id, start, count, state) of paths whose key repeats and which may hold repeats.
 
-    ``deal`` partitions single windows so that equal ones meet, by their column ``lead``.
+    State 0: every window is a repeat.  1: the key's paths differ.  2: a key occurs
+    twice within one path, so that equal windows may lie in the same path.
     """
-    bound_batches(docs.sparkSession)
-    key: Column = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"))
-    paths = texts.mapInArrow(
-        _paths(kind), "key long, content long, id long, start int, count int, again boolean, twice boolean"
-    )
     keys = (
         paths.groupBy("key")
         .agg(
@@ -195,31 +244,41 @@ def with_repeats(
             F.min("id").alias("first"), F.max("twice").alias("any_twice"),
         )
         .where("paths > 1 or any_twice")
-        .select("key", "first", (F.col("any_twice") | (F.col("least") != F.col("most"))).alias("branches"))
+        .select("key", "first", F.expr("if(any_twice, 2, int(least != most))").alias("state"))
     )
     repeat = (F.col("id") > F.col("first")) | F.col("again") if kind.keep_first else F.lit(True)
-    shared = saved(
-        paths.join(keys, "key")
-        .where(F.col("branches") | repeat)
-        .select("id", "start", "count", "branches")
-    )
-    branching = shared.where("branches").groupBy("id").agg(
-        F.collect_list(F.struct("start", "count")).alias("paths")
-    )
-    windows = (
-        texts.join(branching, "id")
-        .select("id", "text", "paths.start", "paths.count")
-        .mapInArrow(_single_windows(kind), "lead long, rest long, id long, start int, end int, sure boolean")
+    return paths.join(keys, "key").where((F.col("state") > 0) | repeat).select("id", "start", "count", "state")
+
+
+def with_repeats(
+    docs: DataFrame, kind: Windows, id_col: str, text_col: str, deal: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """(id, text, starts, ends): for each document the spans of tokens that repeat.
+
+    ``deal`` partitions single windows so that equal ones meet, by their column ``lead``.
+    """
+    bound_batches(docs.sparkSession)
+    key: Column = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"))
+
+    def beside_text(paths: DataFrame) -> DataFrame:
+        listed = paths.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("paths"))
+        return texts.join(listed, "id").select("id", "text", "paths.start", "paths.count")
+
+    shared = saved(_settle(texts.mapInArrow(_paths(kind), PATHS), kind))
+    whole, branching = shared.where("state = 0"), shared.where("state > 0")
+    if kind.piece > 1:
+        pieces = _settle(beside_text(shared.where("state = 1")).mapInArrow(_pieces(kind), PATHS), kind)
+        whole = whole.unionByName(pieces.where("state = 0"))
+        branching = shared.where("state = 2").unionByName(pieces.where("state > 0"))
+    windows = beside_text(branching).mapInArrow(
+        _single_windows(kind), "lead long, rest long, id long, start int, end int, sure boolean"
     )
     spans = (
         deal(windows)
         .sortWithinPartitions("lead", "rest", "end", "id", "start")
         .mapInArrow(_compare(kind), "id long, start int, end int")
-        .unionByName(
-            shared.where("not branches").select(
-                "id", "start", (F.col("start") + F.col("count") + (kind.width - 1)).alias("end")
-            )
-        )
+        .unionByName(whole.select("id", "start", (F.col("start") + F.col("count") + (kind.width - 1)).alias("end")))
     )
     found = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(found, "id", "left").select(

@@ -45,7 +45,7 @@ def remove_repeated_bytes(
     A null text is empty.  Ids should be unique: rows that share one (or have none) are
     cut where any of them repeats.  Other columns are ignored.
     """
-    kind = Windows(width=width, gram=min(16, width // 2), by_word=False, keep_first=False)
+    kind = Windows(width=width, gram=min(16, width // 2), by_word=False, keep_first=False, piece=max(1, width // 25))
     found = with_repeats(docs, kind, id_col, text_col, lambda windows: windows.repartitionByRange("lead"))
     cut = arrow_udf(_cut, CUT)("text", "starts", "ends")
     return found.select(F.col("id").alias(id_col), cut.alias("cut")).select(id_col, "cut.*")
