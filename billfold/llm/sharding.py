@@ -17,7 +17,9 @@ from billfold.llm.arrays import bound_batches
 from billfold.llm.components import saved
 
 RANGES_PER_SHARD = 32
-KEYS_PER_RANGE = 40
+RANGE_BYTES = 64 << 20  # a range holds about this much, until there are MOST_RANGES
+MOST_RANGES = 20_000
+KEYS_PER_RANGE = 20
 
 
 def shard_by_size(
@@ -39,7 +41,7 @@ def shard_by_size(
         {"size": size, "_key": F.xxhash64(text_col), "_tie": F.xxhash64(id_col)}
     )
     total = keyed.agg(F.sum("size")).first()[0] or 1
-    ranges = shards * RANGES_PER_SHARD
+    ranges = max(shards * RANGES_PER_SHARD, min(total // RANGE_BYTES, MOST_RANGES))
     # Larger records are drawn more often: a record of an average range's size is always drawn.
     drawn = (
         keyed.select("size", "_key", "_tie")
