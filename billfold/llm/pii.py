@@ -257,18 +257,26 @@ def personal_data(tagger: Tagger, docs: DataFrame, text_col: str = "text") -> Co
     return arrow_udf(find, SPANS)(F.col(text_col))
 
 
-def masked(texts: Column, spans: Column) -> Column:
-    """The texts with every span replaced by its kind in brackets; overlapping spans by the first."""
-    return arrow_udf(_masked, "string")(texts, spans)
-
-
-def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = texts.to_pylist()
-    for i in np.flatnonzero(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist():
-        text, parts, at = out[i], [], 0
-        for span in spans[i].as_py():
-            if span["start"] >= at:
-                parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
-            at = max(at, span["end"])
-        out[i] = "".join([*parts, text[at:]])
-    return pa.array(out, pa.string())
+def masked(tagger: Tagger, docs: DataFrame, text_col: str = "text") -> Column:
+    """The texts with all personal data replaced by its kind in brackets, such as ``[EMAIL]``.
+
+    Of overlapping spans the first names the kind.  A null text stays null.
+    """
+    bound_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def mask(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            spans = (s for _, offsets, data in text_blocks(texts) for s in _spans_of(shared.value, data, offsets))
+            yield pa.array([_mask(*x) if x[1] else x[0] for x in zip(texts.to_pylist(), spans, strict=True)], pa.string())
+
+    return arrow_udf(mask, "string")(F.col(text_col))
+
+
+def _mask(text: str, spans: list[dict]) -> str:
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
