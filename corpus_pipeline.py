@@ -16,7 +16,7 @@ from billfold.config import run_dir
 from billfold.llm.decontaminate import is_contaminated, with_benchmark_matches
 from billfold.llm.minhash import near_duplicates
 from billfold.llm.packing import pack_documents
-from billfold.llm.pii import masked, personal_data, train_tagger
+from billfold.llm.pii import masked, train_tagger
 from billfold.llm.quality import fit_quality_model, quality_score
 from billfold.sources.tables import read_table
 
@@ -41,8 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    spans = personal_data(train_tagger(docs), docs)
-    return docs.withColumn("text", masked(F.col("text"), spans)).withColumn(
+    return docs.withColumn("text", masked(train_tagger(docs), docs)).withColumn(
         "n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType))
     )
 
