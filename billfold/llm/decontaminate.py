@@ -31,7 +31,7 @@ class Passages:
 
     def __init__(self, item_ids: list[str], texts: list[str], window: int):
         hashes, lengths = [], []
-        for _, offsets, data in text_blocks(pa.array(texts, pa.large_string())):
+        for _, offsets, data in text_blocks(pa.array(texts or [""], pa.large_string())):
             start, end, rows = words(data, offsets, WORD_BYTES)
             hashes.append(word_hashes(data, start, end, LOWERED_VALUES))
             lengths.append(np.diff(rows))

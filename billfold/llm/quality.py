@@ -76,7 +76,7 @@ def fit_quality_model(
     """Learn from at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` holds ids and 0/1 labels; rows without either are ignored, and so are
-    labels of documents that are not in ``docs``.  At least one labelled document is needed.
+    labels of documents that are not in ``docs``.  Without any, every score is 0.5.
     """
     bound_batches(docs.sparkSession)
     chosen = (
@@ -93,7 +93,8 @@ def fit_quality_model(
         .collect()
     )
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        nothing = np.zeros((FEATURES + 1, DIMENSIONS), np.float32)
+        return QualityModel(nothing[:, 0], nothing, nothing[:1], np.array([0.5]))
     x = np.stack([np.frombuffer(r.vector, np.float16) for r in rows]).astype(np.float32)
     order = np.lexsort(x[:, :8].T)  # whatever order the rows arrived in
     x, votes = x[order], np.array([r.label for r in rows])[order]
