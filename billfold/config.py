@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -81,19 +80,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written intermediate tables.
 
-    It is the session's checkpoint directory (``spark.checkpoint.dir``).  Only
-    a local-mode session without one (a laptop run or a test) gets a fresh
-    temporary folder; on a cluster a machine-local folder would be wrong, so
-    the setting is required there.
+    It is the session's checkpoint directory (``spark.checkpoint.dir``).  A session
+    without one gets a new folder beside the tables of its warehouse, which all
+    executors share too.
     """
     sc = spark.sparkContext
-    conf_dir = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        conf_dir = tempfile.mkdtemp(prefix="billfold-")
-        sc.setCheckpointDir(conf_dir)
-    return conf_dir
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def _filesystem(spark: SparkSession, path: str):

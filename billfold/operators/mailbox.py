@@ -164,7 +164,8 @@ def month_round(internal_date: Column, year: int = 2024) -> Column:
 def first_scan_rounds(seen: DataFrame) -> DataFrame:
     """First round in which each message is scanned by cursor-based ingestion.
 
-    ``seen`` has ``mailbox_id, message_id, first_round, received_at``.  After
+    ``seen`` has ``mailbox_id, message_id, first_round, received_at``; other
+    columns are kept.  After
     each round a mailbox's cursor time becomes the greatest receipt time it has
     scanned, which is the greatest receipt time among all messages it has seen
     so far (every message at or after the previous cursor is scanned, and the
@@ -184,4 +185,4 @@ def first_scan_rounds(seen: DataFrame) -> DataFrame:
         | F.col("received_at").isNull()
         | (F.col("received_at") >= F.col("cursor_time"))
     )
-    return joined.where(scanned).select(*MESSAGE_KEY, F.col("first_round").alias("round"))
+    return joined.where(scanned).drop("cursor_time", "received_at").withColumnRenamed("first_round", "round")

@@ -53,11 +53,11 @@ def mode_by_source() -> Column:
 def classify_changes(ledger: DataFrame, changes: DataFrame, mode: Column) -> DataFrame:
     """Every change with its ``mode``, ``status`` and ``accepted`` flag."""
     rows = changes.where(F.col("id").isNotNull()).withColumn("_mode", mode)
-    firsts = rows.groupBy("id").agg(F.min("seq").alias("_first_seq"))
-    stored = ledger.select("id", F.lit(True).alias("_stored")).distinct()
-    keys = firsts.join(stored, "id", "left")
-    marked = rows.join(keys, "id", "left")
-    seen = F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("seq") != F.col("_first_seq"))
+    # The first change of each id not stored yet.  Joining it back on the change itself,
+    # not just its id, spreads the changes of a much repeated id over all tasks.
+    new = rows.groupBy("id").agg(F.min("seq").alias("seq")).join(ledger.select("id"), "id", "left_anti")
+    marked = rows.join(new.withColumn("_new", F.lit(True)), ["id", "seq"], "left")
+    seen = F.col("_new").isNull()
     status = (
         F.when(F.col("_mode") == INSERT, F.when(seen, F.lit(STATUS_DUPLICATE)).otherwise(F.lit(STATUS_INSERTED)))
         .when(F.col("_mode") == UPSERT, F.when(seen, F.lit(STATUS_UPDATED)).otherwise(F.lit(STATUS_INSERTED)))
@@ -65,29 +65,7 @@ def classify_changes(ledger: DataFrame, changes: DataFrame, mode: Column) -> Dat
     )
     return marked.withColumn("status", status).withColumn(
         "accepted", F.col("status") != F.lit(STATUS_DUPLICATE)
-    ).drop("_first_seq", "_stored").withColumnRenamed("_mode", "mode")
-
-
-def fold_changes(accepted: DataFrame) -> DataFrame:
-    """Per id, the last carried value of every column as ``struct(v)``; null if never carried."""
-    aggs = [
-        F.max_by(F.struct(F.col(c).alias("v")), F.when(F.array_contains("present", c), F.col("seq"))).alias(c)
-        for c in VALUE_COLUMNS
-    ]
-    return accepted.groupBy("id").agg(*aggs)
-
-
-def merge_folded(ledger: DataFrame, folded: DataFrame) -> DataFrame:
-    """Overlay folded changes on the stored ledger; one row per id of either."""
-    old = ledger.select("id", *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
-    joined = old.join(folded, "id", "full_outer")
-    return joined.select(
-        "id",
-        *[
-            F.when(F.col(c).isNotNull(), F.col(c)["v"]).otherwise(F.col(f"_old_{c}")).alias(c)
-            for c in VALUE_COLUMNS
-        ],
-    )
+    ).drop("_new").withColumnRenamed("_mode", "mode")
 
 
 def merge_changes(ledger: DataFrame, changes: DataFrame, mode: Column) -> DataFrame:
@@ -163,7 +141,7 @@ def upsert_records(ledger: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
 
 def find_records(ledger: DataFrame, ids: DataFrame) -> DataFrame:
     """Ledger rows whose id is one of ``ids.id``; unknown or repeated ids add nothing."""
-    return ledger.join(ids.select("id").where(F.col("id").isNotNull()), "id", "left_semi")
+    return ledger.join(ids.select("id").where(F.col("id").isNotNull()).distinct(), "id", "left_semi")
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

@@ -41,12 +41,7 @@ CARD_AMOUNT_HTML = r"(?sU)Amount:.*?<b>\$" + AMT + r"</b>"
 CARD_DATE = r"(?sU)Date:.*?\*" + DATE + r"\*"
 CARD_DATE_HTML = r"(?sU)Date:.*?<b>" + DATE + r"</b>"
 CARD_WHERE = r"(?sU)Where:\s*\*(.*?)\*"
-CARD_WHERE_HTML = r"(?sU)Where:.*?<b>(.*?)</b>"
 TRANSFER_SENT = r"(?sU)You sent \$" + AMT + r" to (.+?)[\s]*</td>"
-TRANSFER_MEMO = r"(?sU)Your message.*?<b>\s*(.+?)\s*</b>"
-DEPOSIT_AMOUNT = r"(?sU)Amount:.*?<td.*?>\s*\$\s*</td>\s*<td.*?>\s*" + AMT + r"\s*</td>"
-DEPOSIT_DATE = r"(?sU)On:.*?<td.*?>\s*" + DATE + r"\s*</td>"
-DEPOSIT_SENDER = r"(?sU)From:.*?<td.*?>\s*(.+?)\s*</td>"
 
 
 def first_group(text: Column, pattern: str, group: int = 1) -> Column:

@@ -164,16 +164,21 @@ def _tokenizer_statement(text_col: str) -> str:
     ).format(c=text_col, p=punct)
 
 
-def text_pipeline(text_col: str = "description", smoothing: float = 1.0) -> Pipeline:
-    """Description -> normalised tokens -> counts -> nine-class naive Bayes."""
+def text_pipeline(text_col: str = "description", smoothing: float = 1.0, *, vocabulary_size: int) -> Pipeline:
+    """Description -> normalised tokens -> counts -> nine-class naive Bayes.
+
+    ``vocabulary_size`` is the number of distinct tokens to keep.
+    """
     return Pipeline(stages=[
         SQLTransformer(statement=_tokenizer_statement(text_col)),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=vocabulary_size),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
     ])
 
 
-def neural_pipeline(text_col: str = "description", seed: int = 42, max_iter: int = 200) -> Pipeline:
+def neural_pipeline(
+    text_col: str = "description", seed: int = 42, max_iter: int = 200, partitions: int = 1
+) -> Pipeline:
     """Description -> normalised tokens -> 64-value averaged word vectors -> 64-32-9 network.
 
     The word vectors are learnt from the training descriptions (Word2Vec); the
@@ -182,19 +187,29 @@ def neural_pipeline(text_col: str = "description", seed: int = 42, max_iter: int
     """
     return Pipeline(stages=[
         SQLTransformer(statement=_tokenizer_statement(text_col)),
-        Word2Vec(inputCol="tokens", outputCol="features", vectorSize=64, minCount=1, seed=seed),
+        Word2Vec(inputCol="tokens", outputCol="features", vectorSize=64, minCount=1, seed=seed,
+                 numPartitions=partitions),
         MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[64, 32, N_CLASSES],
                                        seed=seed, maxIter=max_iter),
     ])
 
 
-def fit_text_model(rows: DataFrame, text_col: str = "description", kind: str = "bayes") -> PipelineModel:
+def fit_text_model(
+    rows: DataFrame, text_col: str = "description", kind: str = "bayes", most_rows: int = 20_000_000
+) -> PipelineModel:
     """Fit the text pipeline on labelled rows (label in model order).
 
     ``kind`` is ``bayes`` (token counts, naive Bayes; the default) or
-    ``neural`` (word vectors, multilayer perceptron).
+    ``neural`` (word vectors, multilayer perceptron).  Every token of the training
+    rows is in the vocabulary, which the driver holds; ``most_rows`` bounds it: of
+    more labelled rows, a random share of about that many is learnt from.
     """
-    pipeline = text_pipeline(text_col) if kind == "bayes" else neural_pipeline(text_col)
+    count = rows.count()
+    rows = rows.where(F.rand(seed=11) < most_rows / max(count, 1))
+    if kind == "bayes":
+        pipeline = text_pipeline(text_col, vocabulary_size=max(1, token_counts(rows, text_col).count()))
+    else:
+        pipeline = neural_pipeline(text_col, partitions=1 + min(count, most_rows) // 100_000)
     return pipeline.fit(with_label_metadata(rows.select(text_col, "label")))
 
 

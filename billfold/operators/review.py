@@ -244,7 +244,7 @@ def correction_changes(winners: DataFrame) -> DataFrame:
 
 def close_review_requests(forms: DataFrame, responses: DataFrame) -> DataFrame:
     """Forms still open: those with no response at all."""
-    return forms.join(responses.select("form_id"), "form_id", "left_anti").select(
+    return forms.join(responses.select("form_id").distinct(), "form_id", "left_anti").select(
         "form_id", "name", "mime_type", "created_at"
     )
 

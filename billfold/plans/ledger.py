@@ -169,7 +169,7 @@ def monthly_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     month = F.date_trunc("month", F.col("transaction_date")).alias("month")
     return merged.groupBy(month, "category", "transaction_type").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(20,2)").alias("total"),
+        F.sum(F.col("amount").try_cast("decimal(38,2)")).alias("total"),
     )
 
 
@@ -178,7 +178,7 @@ DEFAULT_LEDGER_SQL = """
 SELECT date_trunc('MONTH', transaction_date) AS month,
        category,
        count(*) AS n,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS total
+       sum(try_cast(amount AS DECIMAL(38, 2))) AS total
 FROM ledger
 WHERE transaction_type = 'credit'
 GROUP BY 1, 2

@@ -249,11 +249,12 @@ def incremental_ingest_rounds(spark: SparkSession, tables_dir: str, labels: list
     seen_round = F.when(MB.has_labels(F.col("label_ids"), labels, "all"), MB.month_round(F.col("internal_date")))
     winners = M.winning_copies(msgs, {"first_round": F.min(seen_round)})
     outcomes = M.outcomes_of(winners.where(F.col("first_round").isNotNull()))
-    # The small per-transaction table feeds both the per-round maxima and the
-    # final join; checkpointing it keeps decoding from running twice.
+    # Every scanned message moves its mailbox's cursor, transaction or not.  The small
+    # table feeds both the per-round maxima and the final join; checkpointing it keeps
+    # decoding from running twice.
     shared_dir(spark)
-    seen = outcomes.where("is_transaction").select(*M.MESSAGE_KEY, "first_round", "received_at").checkpoint()
-    rounds = MB.first_scan_rounds(seen)
+    seen = outcomes.select(*M.MESSAGE_KEY, "first_round", "received_at", "is_transaction").checkpoint()
+    rounds = MB.first_scan_rounds(seen).where("is_transaction")
     return rounds.select(*M.MESSAGE_KEY, uuid5_dns(F.col("message_id")).alias("id"), F.col("round").cast("int"))
 
 

@@ -41,9 +41,13 @@ def _json_type(v: Column, key: str) -> Column:
 
 
 def _number_as_written(value: Column, key: str) -> Column:
-    """The literal text of a top-level numeric value of ``key`` in the JSON text."""
-    pattern = r'[{,]\s*"' + key + r'"\s*:\s*(' + _NUMBER_TOKEN + r")\s*[,}]"
-    return F.regexp_extract(value, pattern, 1)
+    """The literal text of a top-level numeric value of ``key`` in the JSON text.
+
+    Numbers behind the key are quoted first, wherever they stand, because reading a
+    number would normalise it; the path then picks the top-level one.
+    """
+    pattern = r'("' + key + r'"\s*:\s*)(' + _NUMBER_TOKEN + r")(?=\s*[,}])"
+    return F.get_json_object(F.regexp_replace(value, pattern, '$1"$2"'), f"$.{key}")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

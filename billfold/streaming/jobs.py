@@ -64,11 +64,15 @@ def ingest_mail_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flag = F.max(MB.has_labels(F.col("label_ids"), labels, "all"))
-        winners = M.winning_copies(batch, {"labelled": flag}).where("labelled").drop("labelled")
-        outcomes = M.outcomes_of(winners, keep_raw=True).cache()
+        found = M.outcomes_of(M.winning_copies(batch, {"labelled": flag}), keep_raw=True).cache()
+        outcomes = found.where("labelled")
         try:
             records = M.transaction_rows(outcomes, as_of_col)
-            keyed = records.join(outcomes.select(*M.MESSAGE_KEY, "internal_date", "raw"), M.MESSAGE_KEY)
+            # A copy without the labels, or one that gives no record, may still turn out to be
+            # the newest of its message, so every message leaves its outcome.
+            keyed = found.select(*M.MESSAGE_KEY, "labelled", "internal_date", "raw", "is_transaction").join(
+                M.transaction_rows(found, as_of_col), M.MESSAGE_KEY, "left"
+            )
             keyed.write.mode("overwrite").parquet(batch_path(f"{work_dir}/extracted", batch_id))
             records.select(record_json(records, TRANSACTION_COLUMNS).alias("value")).write.mode("overwrite").text(
                 batch_path(f"{work_dir}/transactions", batch_id)
@@ -77,7 +81,7 @@ def ingest_mail_stream(
                 *M.MESSAGE_KEY, F.col("reject_reason").alias("reason")
             ).write.mode("overwrite").parquet(batch_path(f"{work_dir}/quarantine", batch_id))
         finally:
-            outcomes.unpersist()
+            found.unpersist()
 
     stream = file_stream(spark, messages_path, max_files_per_trigger)
     run_until_drained(stream, handle, f"{work_dir}/checkpoint", "ingest_mail")
@@ -87,14 +91,18 @@ def ingest_mail_stream(
 def ingested_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """Distinct records written by the ingest stream, one per message.
 
-    A message whose copies arrived in different micro-batches keeps the record
-    of its copy with the greatest internal_date, then raw, as a batch run does.
+    A message whose copies arrived in different micro-batches takes the outcome of
+    its copy with the greatest internal_date, then raw, and counts as labelled if any
+    copy is, as in a batch run.
     """
     written = _batches(spark, f"{work_dir}/extracted")
     if written is None:
         return spark.createDataFrame([], ", ".join(f"{c} STRING" for c in TRANSACTION_COLUMNS))
-    best = F.max_by(F.struct(*TRANSACTION_COLUMNS), F.struct("internal_date", "raw")).alias("_r")
-    return written.groupBy(*M.MESSAGE_KEY).agg(best).select(*[F.col(f"_r.{c}").alias(c) for c in TRANSACTION_COLUMNS])
+    best = F.max_by(F.struct("is_transaction", *TRANSACTION_COLUMNS), F.struct("internal_date", "raw")).alias("_r")
+    latest = written.groupBy(*M.MESSAGE_KEY).agg(best, F.max("labelled").alias("_labelled"))
+    return latest.where("_labelled and _r.is_transaction").select(
+        *[F.col(f"_r.{c}").alias(c) for c in TRANSACTION_COLUMNS]
+    )
 
 
 # ---------------------------------------------------------------- classification
@@ -152,11 +160,11 @@ def ledger_stream(
 ) -> DataFrame:
     """Drain classified records into the ledger; return the ledger after the last batch.
 
-    Batch N writes its accepted changes to ``changes/batch_id=N`` and its review
-    requests to ``outbox/batch_id=N``.  It treats as known the stored ledger's
-    ids and the ids accepted by batches below N only, so a retried batch never
-    takes its own rows for duplicates.  The ledger is the stored table with all
-    accepted changes folded over it.
+    Batch N writes its changes to ``changes/batch_id=N`` and its review requests to
+    ``outbox/batch_id=N``.  For the requests it treats as known the stored ledger's ids
+    and the ids of batches below N only, so a retried batch never takes its own rows for
+    duplicates.  The ledger is the stored table with all changes applied in the order of
+    ``seq``, whatever the order in which they arrived.
     """
     use_utc(spark)
     ledger = ledger.select(*LEDGER_COLUMNS)
@@ -176,9 +184,7 @@ def ledger_stream(
         # side of the semi-join, so history is scanned but never shuffled.
         known = known.join(changes.select("id").distinct(), "id", "left_semi")
         outcomes = merge.classify_changes(known, changes, merge.mode_by_source())
-        outcomes.where("accepted").drop("accepted", "mode").write.mode("overwrite").parquet(
-            batch_path(changes_dir, batch_id)
-        )
+        changes.write.mode("overwrite").parquet(batch_path(changes_dir, batch_id))
         R.review_requests(outcomes).write.mode("overwrite").parquet(batch_path(f"{work_dir}/outbox", batch_id))
 
     stream = file_stream(spark, feed_path, max_files_per_trigger)
@@ -187,11 +193,11 @@ def ledger_stream(
 
 
 def current_ledger(spark: SparkSession, ledger: DataFrame, work_dir: str) -> DataFrame:
-    """The stored ledger with every batch's accepted changes folded over it."""
-    accepted = _batches(spark, f"{work_dir}/changes")
-    if accepted is None:
+    """The stored ledger with the changes of every batch applied in the order of ``seq``."""
+    changes = _batches(spark, f"{work_dir}/changes")
+    if changes is None:
         return ledger.select(*LEDGER_COLUMNS)
-    return merge.merge_folded(ledger.select(*LEDGER_COLUMNS), merge.fold_changes(accepted))
+    return merge.merge_changes(ledger.select(*LEDGER_COLUMNS), changes, merge.mode_by_source())
 
 
 def review_outbox(spark: SparkSession, work_dir: str) -> DataFrame | None:
@@ -245,19 +251,21 @@ def feedback_stream(
         # Corrections go to the ledger writer as change rows; answered forms close.
         R.correction_changes(winners).write.mode("overwrite").parquet(f"{work_dir}/ledger_changes")
         R.close_review_requests(forms, responses).write.mode("overwrite").parquet(f"{work_dir}/open_forms")
-    return feedback_results(spark, forms, work_dir)
+    return feedback_results(spark, qmap, forms, work_dir, as_of)
 
 
-def feedback_results(spark: SparkSession, forms: DataFrame, work_dir: str) -> DataFrame:
+def feedback_results(
+    spark: SparkSession, question_map: dict[str, dict[str, str]], forms: DataFrame, work_dir: str, as_of: str
+) -> DataFrame:
     """Manual records and winning corrections from everything the stream has seen."""
     schema = "kind STRING, id STRING, category STRING, response_id STRING"
-    manual = _batches(spark, f"{work_dir}/manual")
     seen = _batches(spark, f"{work_dir}/responses")
-    if manual is None or seen is None:
+    if seen is None:
         return spark.createDataFrame([], schema)
-    manual_rows = manual.where("complete").select(
+    # An edited response may arrive in a later batch, so records come from all responses.
+    manual_rows = R.manual_transactions(seen, question_map, F.lit(as_of)).where("complete").select(
         F.lit("manual").alias("kind"), "id", "category", "response_id"
-    ).distinct()
+    )
     responses = seen.drop("batch_id").dropDuplicates(["form_id", "response_id", "lastSubmittedTime"])
     winners = R.winning_corrections(R.resolve_corrections(forms, responses))
     corrections = winners.select(

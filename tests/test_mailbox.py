@@ -5,7 +5,6 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-import mail_model
 from billfold.config import DEFAULT_LABELS
 from billfold.plans import mail as P
 
@@ -16,9 +15,8 @@ def _messages(spark, folder):
     return [r.asDict(recursive=True) for r in spark.read.parquet(f"{folder}/mail_messages.parquet").collect()]
 
 
-def _receipts(rows):
-    best = mail_model.resolve(rows)
-    return {k: mail_model.received_at((r["payload"] or {}).get("headers")) for k, r in best.items()}
+def _receipts(spark, folder):
+    return {(r.mailbox_id, r.message_id): r.received_at for r in P.received_times(spark, folder).collect()}
 
 
 def _latest_cursor(rows, value):
@@ -44,8 +42,7 @@ def test_scan_mailbox(spark, data_root, scale, match):
 @pytest.mark.parametrize("scale", SCALES)
 def test_cursor_scans(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
-    rows = _messages(spark, folder)
-    receipts = _receipts(rows)
+    receipts = _receipts(spark, folder)
     cursors = [r.asDict() for r in spark.read.parquet(f"{folder}/message_cursors.parquet").collect()]
     latest = _latest_cursor(cursors, "message_id")
     got_latest = {r.mailbox_id: r.message_id for r in P.latest_message_cursor(spark, folder).collect()}
@@ -94,8 +91,8 @@ def test_added_messages(spark, data_root, scale):
 def test_incremental_rounds_match_round_by_round_replay(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     rows = _messages(spark, folder)
-    best = mail_model.resolve(rows)
-    outcome = {k: mail_model.outcome(r) for k, r in best.items()}
+    receipts = _receipts(spark, folder)
+    extracted = {(r.mailbox_id, r.message_id) for r in P.extract_transactions(spark, folder).collect()}
     starts = [datetime.datetime(2024, m, 1, tzinfo=datetime.timezone.utc) for m in range(2, 13)]
     starts.append(datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc))
     cursor = {}
@@ -106,15 +103,15 @@ def test_incremental_rounds_match_round_by_round_replay(spark, data_root, scale)
                 if r["internal_date"] < limit and all(l in (r["label_ids"] or []) for l in DEFAULT_LABELS)}
         scanned = {}
         for k in seen:
-            t = outcome[k].get("received_at")
+            t = receipts[k]
             c = cursor.get(k[0])
             if c is None or t is None or t >= c:
                 scanned.setdefault(k[0], []).append(k)
         for mb, keys in scanned.items():
             for k in keys:
-                if "id" in outcome[k]:
+                if k in extracted:
                     first_round.setdefault(k, i)
-            times = [outcome[k]["received_at"] for k in keys if outcome[k].get("received_at") is not None]
+            times = [receipts[k] for k in keys if receipts[k] is not None]
             if times:
                 cursor[mb] = max(times)
     got = {(r.mailbox_id, r.message_id): r.round for r in P.incremental_ingest_rounds(spark, folder).collect()}

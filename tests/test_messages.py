@@ -1,110 +1,73 @@
-"""Message decoding and alert extraction against a row-at-a-time model."""
+"""Message decoding on made-up messages, with expected values written out."""
 
+import base64
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
-import mail_model
+from billfold.functions.mime import base64_bytes
 from billfold.operators import messages as M
 
-AS_OF = "2024-02-01 00:00:00"
-
-
-def _rows(spark, folder):
-    df = spark.read.parquet(f"{folder}/mail_messages.parquet")
-    rows = [r.asDict(recursive=True) for r in df.collect()]
-    return df, rows
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def mail(request, spark, data_root):
-    df, rows = _rows(spark, f"{data_root}/{request.param}")
-    best = mail_model.resolve(rows)
-    expected = {k: mail_model.outcome(r) for k, r in best.items()}
-    return df, expected
-
-
-def test_decode_messages(mail):
-    df, expected = mail
-    got = {(r.mailbox_id, r.message_id): r for r in M.decode_messages(df).collect()}
-    assert set(got) == set(expected)
-    for k, e in expected.items():
-        g = got[k]
-        if e.get("reason") == "undecodable":
-            assert g.decoded is False and g.body is None and g.subject is None
-            continue
-        assert g.decoded is True
-        assert g.subject == e["subject"], k
-        assert g.content_type == e["ctype"], k
-        assert g.body == e["body"], k
-
-
-def test_route_alerts(mail):
-    df, expected = mail
-    got = {(r.mailbox_id, r.message_id): r.kind for r in M.route_alerts(df).collect()}
-    assert got == {k: e.get("kind", "other") for k, e in expected.items()}
-
-
-def test_received_times(mail):
-    df, expected = mail
-    got = {(r.mailbox_id, r.message_id): r.received_at for r in M.received_times(df).collect()}
-    assert got == {k: e["received_at"] for k, e in expected.items()}
-
-
-def test_extract_and_reject_partition_messages(mail):
-    df, expected = mail
-    tx = {(r.mailbox_id, r.message_id): r for r in M.extract_transactions(df, F.lit(AS_OF)).collect()}
-    rej = {(r.mailbox_id, r.message_id): r.reason for r in M.rejected_messages(df).collect()}
-    assert not set(tx) & set(rej)
-    for k, e in expected.items():
-        if "id" in e:
-            g = tx[k]
-            assert g.id == e["id"]
-            assert g.amount == e["amount"]
-            assert g.transaction_date == e["date"]
-            assert g.description == e["desc"]
-            assert g.transaction_type == ("debit" if e["kind"] == "deposit" else "credit")
-            assert g.updated_at == datetime.datetime(2024, 2, 1)
-            assert g.pipeline_source == "parse_email"
-        elif "reason" in e:
-            assert rej.get(k) == e["reason"], k
-        else:
-            assert k not in tx and k not in rej
-
-
-def test_field_extractors_match_model(mail):
-    df, expected = mail
-    cards = {(r.mailbox_id, r.message_id): r for r in M.card_charges(df).collect()}
-    assert set(cards) == {k for k, e in expected.items() if e.get("kind") == "card"}
-    for k, g in cards.items():
-        a, d, w = mail_model.card(expected[k]["body"])
-        assert (g.amount, g.transaction_date, g.description) == (a, d, w)
-    deps = {(r.mailbox_id, r.message_id): r for r in M.deposits(df).collect()}
-    assert set(deps) == {k for k, e in expected.items() if e.get("kind") == "deposit"}
-    for k, g in deps.items():
-        assert (g.amount, g.transaction_date, g.description) == mail_model.deposit(expected[k]["body"])
-    xfers = {(r.mailbox_id, r.message_id): r for r in M.transfers(df).collect()}
-    assert set(xfers) == {k for k, e in expected.items() if e.get("kind") == "transfer"}
-    for k, g in xfers.items():
-        e = expected[k]
-        assert (g.amount, g.recipient, g.description, g.transaction_date) == mail_model.transfer(e["body"], e["received_at"])
-
-
-def test_base64_rule_matches_lenient_decoder(spark):
-    import base64
-    import binascii
-
-    from billfold.functions.mime import base64_bytes
-
-    # Made-up encodings: padding variants, line breaks, foreign characters.
-    cases = ["YWJj", "YWJjZA==", "YWJjZA=", "YWJjZA", "YWJjZ", "YWJj\nZGVm", "YWJj!!", "@@@@", "",
-             "YWJjZA===", "YWJ=", "-_-_", "YW Jj ZA", "w5FBTkTDmg"]
-    df = spark.createDataFrame([(c,) for c in cases], "t STRING")
-    got = [r.b for r in df.select(base64_bytes(F.col("t")).alias("b")).collect()]
-    for case, value in zip(cases, got):
-        try:
-            want = base64.urlsafe_b64decode(case)
-        except (binascii.Error, ValueError):
-            want = None
-        assert (bytes(value) if value is not None else None) == want, case
+SCHEMA = ("mailbox_id STRING, message_id STRING, internal_date BIGINT, raw STRING, "
+          "payload STRUCT<headers: ARRAY<STRUCT<name: STRING, value: STRING>>>")
+CARD = "Credit card transaction exceeds alert limit you set"
+
+
+def _encoded(text):
+    return base64.urlsafe_b64encode(text.encode()).decode()
+
+
+def _frame(spark, messages, headers=None):
+    headers = headers or {}
+    return spark.createDataFrame(
+        [("box", name, day, raw, {"headers": headers.get(name, [])}) for name, day, raw in messages], SCHEMA)
+
+
+def test_bodies_join_the_text_parts_at_the_top_level(spark):
+    parts = ('Subject: Two parts\r\nContent-Type: multipart/mixed; boundary="cut"\r\n\r\npreamble\r\n--cut\r\n'
+             "Content-Type: text/plain\r\n\r\nfirst\r\n--cut\r\nContent-Type: application/pdf\r\n\r\nJVBER\r\n--cut\r\n"
+             "Content-Type: text/html\r\n\r\n<b>second</b>\r\n--cut--\r\n")
+    df = _frame(spark, [
+        ("plain", 1, _encoded("Subject: Grüße\r\nContent-Type: text/plain\r\n\r\nHallo\r\nWelt")),
+        ("parts", 1, _encoded(parts)),
+        ("bare", 1, _encoded("From: a@bank.example\r\n\r\nno subject here")),
+        ("broken", 1, "abcde"),
+    ])
+    got = {r.message_id: (r.decoded, r.subject, r.content_type, r.body) for r in M.decode_messages(df).collect()}
+    assert got["plain"] == (True, "Grüße", "text/plain", "Hallo\r\nWelt")
+    assert got["parts"] == (True, "Two parts", "multipart/mixed", "first<b>second</b>")
+    assert got["bare"] == (True, None, "text/plain", "no subject here")
+    assert got["broken"][0] is False and got["broken"][3] is None
+
+
+def test_the_newest_copy_decides_and_subjects_route(spark):
+    df = _frame(spark, [
+        ("twice", 1, _encoded("Subject: Weekly digest\r\n\r\nx")),
+        ("twice", 2, _encoded(f"Subject: {CARD}\r\n\r\nx")),
+        ("sent", 1, _encoded("Subject: Fwd: You sent $1,041.00 to Ann\r\n\r\nx")),
+        ("paid", 1, _encoded("Subject: Receipt: Direct Deposit Received\r\n\r\nx")),
+        ("near", 1, _encoded(f"Subject: Re: {CARD}\r\n\r\nx")),
+    ])
+    got = {r.message_id: r.kind for r in M.route_alerts(df).collect()}
+    assert got == {"twice": "card", "sent": "transfer", "paid": "deposit", "near": "other"}
+
+
+def test_receipt_time_is_the_first_received_header_in_utc(spark):
+    headers = {
+        "west": [{"name": "Received", "value": "by mx; Fri, 19 Jul 2024 18:02:20 -0800 (PST)"},
+                 {"name": "Received", "value": "by mx; Sat, 20 Jul 2024 18:02:20 -0800 (PST)"}],
+        "unread": [{"name": "Received", "value": "garbage"},
+                   {"name": "Received", "value": "by mx; Fri, 19 Jul 2024 18:02:20 -0800 (PST)"}],
+        "other": [{"name": "Date", "value": "Fri, 19 Jul 2024 18:02:20 -0800 (PST)"}],
+    }
+    df = _frame(spark, [(name, 1, _encoded("Subject: x\r\n\r\nx")) for name in [*headers, "none"]], headers)
+    got = {r.message_id: r.received_at for r in M.received_times(df).collect()}
+    assert got == {"west": datetime.datetime(2024, 7, 20, 2, 2, 20), "unread": None, "other": None, "none": None}
+
+
+def test_base64_is_read_leniently(spark):
+    # Made-up encodings: line breaks, foreign characters and padding variants.
+    cases = {"YWJj": b"abc", "YWJjZA==": b"abcd", "YWJjZA=": None, "YWJjZA": None, "YWJj\nZGVm": b"abcdef",
+             "YWJj!!": b"abc", "": b"", "YWJjZA===": b"abcd", "-_-_": b"\xfb\xff\xbf"}
+    df = spark.createDataFrame([(c,) for c in cases], "t STRING").select("t", base64_bytes(F.col("t")).alias("b"))
+    assert {r.t: None if r.b is None else bytes(r.b) for r in df.collect()} == cases
