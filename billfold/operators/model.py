@@ -107,12 +107,15 @@ def stratified_folds(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 
 
 def approx_stratified_folds(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Folds chosen per row from the seed and the row's content alone.
+    """Folds chosen from the seed and the row's content, without ordering any class.
 
-    No ordering or grouping at all: identical rows share a fold and class
-    balance holds only approximately.
+    Identical rows are counted and dealt out in turn from a fold that their content
+    picks, so a frequent description fills no fold; class balance holds approximately.
     """
-    return rows.withColumn("fold", F.pmod(row_hash(seed, "description", "label"), F.lit(k)).cast("int"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    dealt = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    fold = F.pmod(F.pmod(row_hash(seed, "description", "label"), F.lit(k)) + F.col("_copy"), F.lit(k)).cast("int")
+    return dealt.withColumn("fold", fold).drop("_n", "_copy")
 
 
 def split_dataset(rows: DataFrame, seed: int = 1, key_cols: tuple[str, ...] = ("description", "label"),
@@ -262,7 +265,7 @@ def cross_validate(rows: DataFrame, k: int = 5, seed: int = 42, parallelism: int
     return results
 
 
-def fit_embedding_classifier(train: DataFrame, validation: DataFrame, reg_params=(0.001, 0.05), max_iter: int = 60):
+def fit_embedding_classifier(train: DataFrame, validation: DataFrame, reg_params=(0.001, 0.05, 1.0), max_iter: int = 60):
     """Softmax regression on vectors; validation picks the regularisation.
 
     Returns ``(model, validation_cross_entropy)`` of the best setting.

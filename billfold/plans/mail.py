@@ -18,7 +18,7 @@ from billfold.functions.mime import first_received_at
 from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
-from billfold.sources.sinks import write_table, write_topic
+from billfold.sources.sinks import record_json, write_table, write_topic
 from billfold.sources.tables import read_table
 
 MAIL_COLUMNS = ["mailbox_id", "message_id", "thread_id", "label_ids", "internal_date", "raw", "payload"]
@@ -288,3 +288,13 @@ def mail_to_ledger(
     _, merged = merge.insert_records(ledger, changes.checkpoint())
     out_dir = out_dir or run_dir(spark, "ledger")
     return write_table(merged, f"{out_dir}/ledger")
+
+
+def mail_topic_records(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Extracted transactions as the JSON records the topic carries; nobody has given a category yet."""
+    rows = M.extract_transactions(_mail(spark, tables_dir, COPY_COLUMNS), _as_of(as_of)).withColumn(
+        "category", F.lit(None).cast("string")
+    )
+    keys = ["id", "message_id", "transaction_type", "amount", "transaction_date", "description", "category",
+            "updated_at", "pipeline_source"]
+    return rows.select(*M.MESSAGE_KEY, record_json(rows, keys).alias("value"))

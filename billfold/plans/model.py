@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.config import CATEGORIES, list_names, path_exists, run_dir, shared_dir, use_utc
+from billfold.functions.text import normalise_tokens
 from billfold.operators import model as MD
 from billfold.operators import review as R
 from billfold.sources import feed as FD
 from billfold.sources.sinks import write_table, write_topic
 from billfold.sources.tables import read_table
+from billfold.sources.training import read_training_csv
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -216,13 +218,12 @@ def score_with_supplied_model(spark: SparkSession, tables_dir: str, predict=None
 
 
 def train_embedding_classifier(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    """Softmax regression on precomputed 64-value text vectors; test accuracy and loss."""
+    """Softmax regression on precomputed 128-value text vectors; test accuracy and loss."""
     use_utc(spark)
-    emb = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding", "label"])
-    usable = emb.where(
-        F.col("embedding").isNotNull() & (F.size("embedding") == 64)
-        & F.col("label").between(0, MD.N_CLASSES - 1)
-        & F.forall("embedding", lambda x: x.isNotNull())
+    rows = read_table(spark, tables_dir, "description_vectors", ["vec_id", "embedding", "category_num"])
+    usable = rows.withColumnRenamed("category_num", "label").where(
+        (F.size("embedding") == 128) & F.col("label").between(0, MD.N_CLASSES - 1)
+        & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     )
     parts = MD.split_dataset(usable, seed, key_cols=("vec_id",))
     data = MD.with_label_metadata(MD.vectors(parts)).cache()
@@ -235,3 +236,35 @@ def train_embedding_classifier(spark: SparkSession, tables_dir: str, seed: int =
     return spark.createDataFrame(
         [(m["rows"], m["accuracy"], m["cross_entropy"])], "test_rows BIGINT, accuracy DOUBLE, cross_entropy DOUBLE"
     )
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training texts that read the same to the classifier but carry different labels."""
+    rows = _labelled(spark, tables_dir).where(F.col("description").isNotNull())
+    text = F.array_join(normalise_tokens(F.col("description")), " ").alias("text")
+    counts = rows.groupBy(text, "label").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("text").agg(
+        F.sum("n").alias("total"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.max(F.struct("n", (-F.col("label")).alias("least"))).alias("top"),
+    )
+    return found.where(F.size("labels") > 1).select(
+        "text", F.col("total").alias("n"), "labels", (-F.col("top.least")).alias("top_label"),
+        (F.col("top.n") / F.col("total")).alias("top_share"),
+    )
+
+
+def import_training_files(spark: SparkSession, text_path: str, numeric_path: str, out_dir: str | None = None) -> DataFrame:
+    """One training set from CSV files with category names and files with category numbers.
+
+    Rows without a valid label are left out; their number per set is written to
+    ``dropped_labels`` under ``out_dir``.
+    """
+    sets = [("text", text_path, False), ("numeric", numeric_path, True)]
+    kept, dropped = [], []
+    for source, path, numeric in sets:
+        rows, bad = MD.labelled_rows(read_training_csv(spark, path, numeric), "description", "category")
+        kept.append(rows.select(F.lit(source).alias("source"), "description", "label"))
+        dropped.append(bad.groupBy().agg(F.count(F.lit(1)).alias("rows_dropped")).withColumn("source", F.lit(source)))
+    write_table(dropped[0].unionByName(dropped[1]), f"{out_dir or run_dir(spark, 'training-files')}/dropped_labels")
+    return kept[0].unionByName(kept[1])

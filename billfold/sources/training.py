@@ -16,12 +16,12 @@ def read_training_csv(spark: SparkSession, path: str, numeric_labels: bool = Fal
     counts it.  The schema is given, never inferred.  As CSV stores no
     difference between an empty field and a missing one, both read as null.
     """
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
     if numeric_labels:
-        df = spark.read.csv(path, header=True, schema="description STRING, category_num STRING", multiLine=True,
-                            escape='"')
+        df = spark.read.csv(path, schema="description STRING, category_num STRING", **options)
         num = F.col("category_num").try_cast("int")
         names = F.array(*[F.lit(c) for c in CATEGORIES])
         category = F.when(num.between(0, len(CATEGORIES) - 1), F.get(names, num))
-        return df.select("description", category.alias("category"))
-    df = spark.read.csv(path, header=True, schema="description STRING, category STRING", multiLine=True, escape='"')
-    return df.select("description", "category")
+        return df.select(F.nullif("description", F.lit("")).alias("description"), category.alias("category"))
+    df = spark.read.csv(path, schema="description STRING, category STRING", **options)
+    return df.select(F.nullif("description", F.lit("")).alias("description"), "category")
