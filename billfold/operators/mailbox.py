@@ -126,9 +126,13 @@ def added_messages(history: DataFrame, history_cursors: DataFrame, label: str =
     )
     added = with_start.select("mailbox_id", "entry_id", F.explode("e.messagesAdded").alias("a"))
     labelled = added.where(F.coalesce(F.array_contains(F.col("a.message.labelIds"), label), F.lit(False)))
-    return labelled.groupBy(
-        "mailbox_id", F.col("a.message.id").alias("message_id"), F.col("a.message.threadId").alias("thread_id")
-    ).agg(F.min("entry_id").alias("first_history_id"))
+    messages = labelled.select(
+        "mailbox_id", F.col("a.message.id").alias("message_id"), F.col("a.message.threadId").alias("thread_id"), "entry_id"
+    )
+    # Dealt by message before grouping; else the join above would keep a mailbox in one task.
+    return messages.repartition("mailbox_id", "message_id").groupBy("mailbox_id", "message_id", "thread_id").agg(
+        F.min("entry_id").alias("first_history_id")
+    )
 
 
 def history_cursor_rows(history: DataFrame, history_cursors: DataFrame, as_of: Column) -> DataFrame:

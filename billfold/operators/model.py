@@ -68,7 +68,9 @@ def with_global_index(
     from the same files and always agree.
     """
     shared_dir(df.sparkSession)
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Rows equal in the order columns are interchangeable; a random last key lets ranges split them.
+    order = [*order, F.col("_tie")]
+    sorted_df = df.withColumn("_tie", F.rand(seed=5)).repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     ).checkpoint(eager=True)
@@ -84,7 +86,7 @@ def with_global_index(
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + local)
     if total:
         out = out.withColumn(total, F.col("_total"))
-    return out.drop("_pid", "_mid", "_off", "_total")
+    return out.drop("_pid", "_mid", "_off", "_total", "_tie")
 
 
 def row_hash(seed: int, *cols: str) -> Column:

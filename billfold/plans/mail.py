@@ -144,7 +144,8 @@ def _scan_receipts(msgs: DataFrame, cursors: DataFrame, labels: list[str]) -> Da
     scanned = MB.scan_mailbox(msgs, labels, "all")
     receipts = M.received_times(msgs)
     times = MB.cursor_times(receipts, cursors)
-    return MB.since_cursor(receipts.join(scanned, M.MESSAGE_KEY, "left_semi"), times)
+    # Dealt by message, so that a later aggregation per mailbox does not tie a mailbox to one task.
+    return MB.since_cursor(receipts.join(scanned, M.MESSAGE_KEY, "left_semi"), times).repartition(*M.MESSAGE_KEY)
 
 
 def advance_message_cursor(

@@ -54,8 +54,9 @@ def test_folds_and_split(spark, data_root, scale):
     counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     for name, share in [("train", 0.6), ("validation", 0.2), ("test", 0.2)]:
         assert abs(counts[name] - share * n) <= 0.02 * n + 10
-    approx = PM.approx_stratified_folds(spark, folder)
-    assert approx.groupBy("description", "label").agg(F.countDistinct("fold").alias("k")).where("k > 1").count() == 0
+    approx = PM.approx_stratified_folds(spark, folder).groupBy("label").pivot("fold", list(range(5))).count().na.fill(0)
+    for label, *held in approx.collect():  # repeated rows are spread as different ones are
+        assert all(abs(h - sum(held) / 5) <= 2 * sum(held) ** 0.5 + 5 for h in held), label
 
 
 def test_approx_folds_balance_distinct_rows(spark):
