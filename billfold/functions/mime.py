@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 _B64_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 _B64_ALPHABET_DROP = r"[^A-Za-z0-9+/_=-]"
 
-_MAX_LEN = 2147483647
-
 
 def base64_bytes(text: Column) -> Column:
     """Bytes of base64 text, read the lenient way; null when it is not valid.
@@ -36,8 +34,18 @@ def base64_bytes(text: Column) -> Column:
     Characters outside the alphabet are skipped.  The data characters left must
     form whole quads or end with enough ``=`` padding, and ``=`` may only come
     at the end.  Both the URL-safe and the standard alphabet are accepted.
-    Clean input (the usual case) takes no regular expression at all.
+
+    Clean input (the usual case) is decoded as it is.  That nothing was skipped
+    or missing shows in the number of bytes; other input is cleaned first.
     """
+    standard = F.replace(F.replace(text, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    direct = F.try_to_binary(standard, F.lit("base64"))
+    missing = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    clean = 4 * (F.octet_length(direct) + missing) == 3 * F.octet_length(text)
+    return F.when(clean, direct).otherwise(_cleaned_base64_bytes(text))
+
+
+def _cleaned_base64_bytes(text: Column) -> Column:
     foreign = F.length(F.translate(text, _B64_CHARS, "")) > 0
     kept = F.when(foreign, F.regexp_replace(text, _B64_ALPHABET_DROP, "")).otherwise(text)
     data = F.replace(kept, F.lit("="), F.lit(""))
@@ -61,30 +69,14 @@ def _media_type(header_block: Column) -> Column:
     return F.when(raw_type.rlike(r"^[^/]+/[^/]+$"), raw_type).otherwise(F.lit("text/plain"))
 
 
-# The forms an empty line can take between headers and payload, with their lengths.
-_BLANK_LINES = [("\r\n\r\n", 4), ("\r\n\n", 3), ("\n\r\n", 3), ("\n\n", 2)]
-
+# The empty line between headers and payload.  A leading line break means no headers.
+BLANK_LINE = r"\r?\n\r?\n"
+END_OF_HEADERS = r"^\r?\n|" + BLANK_LINE
 
-def _split_head_body(text: Column) -> tuple[Column, Column]:
-    """Header block and payload of a MIME entity: they part at the first empty line.
 
-    Plain substring searches, no regular expressions: the earliest blank line
-    of any line-ending form wins.  Text that starts with a line break has no
-    headers; text without a blank line is all headers.
-    """
-    found = [(F.instr(text, sep), size) for sep, size in _BLANK_LINES]
-    first = F.least(*[F.when(pos > 0, pos) for pos, _ in found])
-    size = F.lit(None).cast("int")
-    for pos, n in reversed(found):
-        size = F.when(pos == first, F.lit(n)).otherwise(size)
-    lead = F.when(text.startswith("\r\n"), F.lit(2)).when(text.startswith("\n"), F.lit(1))
-    head = F.when(lead.isNotNull(), F.lit("")).when(first.isNull(), text).otherwise(
-        F.substring(text, F.lit(1), first - 1)
-    )
-    body = F.when(lead.isNotNull(), F.substr(text, lead + 1, F.lit(_MAX_LEN))).when(first.isNull(), F.lit("")).otherwise(
-        F.substr(text, first + size, F.lit(_MAX_LEN))
-    )
-    return head, body
+def _payload(parted: Column) -> Column:
+    """What follows the empty line in text split there; text without one is all headers."""
+    return F.coalesce(F.get(parted, 1), F.lit(""))
 
 
 def _transfer_encoding(header_block: Column) -> Column:
@@ -118,39 +110,38 @@ def decode_transfer(payload: Column, header_block: Column) -> Column:
     )
 
 
-def _drop_delimiter_rest(part: Column) -> Column:
-    """A part's text without the blanks and line break that end its delimiter line."""
-    rest = F.when(part.startswith(" ") | part.startswith("\t"), F.ltrim(part, F.lit(" \t"))).otherwise(part)
-    return (
-        F.when(rest.startswith("\r\n"), F.substr(rest, F.lit(3), F.lit(_MAX_LEN)))
-        .when(rest.startswith("\n"), F.substr(rest, F.lit(2), F.lit(_MAX_LEN)))
-        .otherwise(rest)
-    )
-
-
-def _multipart_text(body: Column, boundary: Column, transfer: bool = False) -> Column:
-    """Join the top-level text parts of a multipart payload.
+def _multipart_pieces(body: Column, boundary: Column) -> Column:
+    """A multipart payload cut at its delimiter lines, without the preamble.
 
     One regular-expression split finds the delimiter lines (``--boundary`` at
     a line start, optionally ``--`` and blanks after it; the line break before
-    it belongs to the delimiter).  The piece before the first delimiter is the
-    preamble; the close delimiter (``--boundary--``) and everything after it
-    are dropped.
+    it belongs to the delimiter).  A piece starts with what its delimiter line
+    holds after the boundary.
     """
     quoted = F.concat(F.lit(r"\Q"), boundary, F.lit(r"\E"))
     delim_re = F.concat(F.lit(r"(?:^|\r?\n)--"), quoted, F.lit(r"(?=(?:--)?[ \t]*(?:\r?\n|$))"))
-    pieces = F.call_function("split", body, delim_re)
-    tail = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    close_at = F.array_position(F.transform(tail, lambda p: p.startswith("--")), True)
-    parts = F.when(close_at > 0, F.slice(tail, 1, close_at - 1)).otherwise(tail)
+    return F.slice(F.call_function("split", body, delim_re), 2, 1 << 30)
+
+
+def _text_of_pieces(pieces: Column, transfer: bool = False) -> Column:
+    """Join the text parts among the pieces of a multipart payload.
+
+    The close delimiter (``--boundary--``) and everything after it are dropped.
+    A part without headers has its empty line right after the delimiter line,
+    so one split tells headers and payload apart in either case.
+    """
+    close_at = F.array_position(F.transform(pieces, lambda p: p.startswith("--")), True)
+    parts = F.when(close_at > 0, F.slice(pieces, 1, close_at - 1)).otherwise(pieces)
 
-    def part_text(p: Column) -> Column:
-        head, payload = _split_head_body(_drop_delimiter_rest(p))
+    def part_text(parted: Column) -> Column:
+        head, payload = F.get(parted, 0), _payload(parted)
         if transfer:
             payload = decode_transfer(payload, head)
         return F.when(_media_type(head).startswith("text/"), payload).otherwise(F.lit(""))
 
-    return F.array_join(F.transform(parts, part_text), "")
+    # Each step of the chain is computed once; inside a lambda a repeated expression would run again.
+    parted = F.transform(parts, lambda p: F.split(p, BLANK_LINE, 2))
+    return F.array_join(F.transform(parted, part_text), "")
 
 
 def with_decoded_message(
@@ -171,8 +162,8 @@ def with_decoded_message(
     staged = staged.withColumn("decoded", ok).withColumn(
         "_mime_text", F.when(F.col("decoded"), F.col("_mime_text"))
     )
-    head, payload = _split_head_body(F.col("_mime_text"))
-    staged = staged.withColumn("_mime_head", head).withColumn("_mime_payload", payload)
+    staged = staged.withColumn("_mime_parted", F.split("_mime_text", END_OF_HEADERS, 2))
+    staged = staged.withColumn("_mime_head", F.get("_mime_parted", 0))
     head = F.col("_mime_head")
     content_type = F.coalesce(_header_value(head, "content-type"), F.lit(""))
     boundary = F.coalesce(
@@ -186,20 +177,21 @@ def with_decoded_message(
         "_mime_boundary", boundary
     )
     media = F.col("content_type")
-    payload = F.col("_mime_payload")
+    payload = _payload(F.col("_mime_parted"))
     single = decode_transfer(payload, head) if transfer else payload
+    staged = staged.withColumn("subject", _header_value(head, "subject"))
+    wanted = F.col("decoded") if body_if is None else F.col("decoded") & body_if(F.col("subject"))
+    multipart = media.startswith("multipart/") & (F.col("_mime_boundary") != "")
+    staged = staged.withColumn(
+        "_mime_pieces", F.when(wanted & multipart, _multipart_pieces(payload, F.col("_mime_boundary")))
+    )
     body = (
         F.when(media.startswith("text/"), single)
-        .when(
-            media.startswith("multipart/") & (F.col("_mime_boundary") != ""),
-            _multipart_text(payload, F.col("_mime_boundary"), transfer),
-        )
+        .when(multipart, _text_of_pieces(F.col("_mime_pieces"), transfer))
         .otherwise(F.lit(""))
     )
-    staged = staged.withColumn("subject", _header_value(head, "subject"))
-    wanted = F.col("decoded") if body_if is None else F.col("decoded") & body_if(F.col("subject"))
     staged = staged.withColumn("body", F.when(wanted, body))
-    return staged.drop("_mime_bytes", "_mime_text", "_mime_head", "_mime_payload", "_mime_boundary")
+    return staged.drop("_mime_bytes", "_mime_text", "_mime_parted", "_mime_head", "_mime_boundary", "_mime_pieces")
 
 
 # Receipt date inside a Received header: weekday, day, month, year, time, a
