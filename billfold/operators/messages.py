@@ -136,19 +136,17 @@ def received_times(messages: DataFrame) -> DataFrame:
     return winners.select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
 
 
-_MAX_LEN = 2147483647
+def _after_match(text: Column, pattern: str) -> Column:
+    """The text after the first match of ``pattern``; null when nothing matches.
+
+    ``text`` appears once, so a chain of these searches each stretch once.
+    """
+    return F.get(F.split(text, pattern, 2), 1)
 
 
 def _after(text: Column, literal: str) -> Column:
     """The text after the first occurrence of ``literal``; null when it is absent."""
-    pos = F.instr(text, literal)
-    return F.when(pos > 0, F.substr(text, pos + len(literal), F.lit(_MAX_LEN)))
-
-
-def _after_match(text: Column, pattern: str) -> Column:
-    """The text after the first match of ``pattern``; null when nothing matches."""
-    hit = F.regexp_substr(text, F.lit(pattern))
-    return F.when(hit.isNotNull(), F.substr(text, F.instr(text, hit) + F.length(hit), F.lit(_MAX_LEN)))
+    return _after_match(text, rf"\Q{literal}\E")
 
 
 def bold_after(body: Column, label: str, trim: bool) -> Column:
@@ -217,9 +215,7 @@ def deposit_sender(body: Column) -> Column:
     ``>`` either.  The remaining match is anchored at that ``>``.
     """
     rest = _after(_after(body, "From:"), "<td")
-    tag_end = F.instr(rest, ">")
-    from_tag = F.when(tag_end > 0, F.substr(rest, tag_end, F.lit(_MAX_LEN)))
-    return first_group(from_tag, r"(?sU)^>\s*(.+?)\s*</td>")
+    return first_group(_after(rest, ">"), r"(?sU)^\s*(.+?)\s*</td>")
 
 
 def deposit_fields(body: Column) -> dict[str, Column]:
@@ -288,11 +284,10 @@ def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
         "subject",
         "kind",
         "received_at",
-        by_kind("amount").alias("amount"),
         by_kind("amount_text").alias("amount_text"),
         by_kind("transaction_date").alias("transaction_date"),
         by_kind("description").alias("description"),
-    )
+    ).withColumn("amount", F.col("amount_text").try_cast("double"))
     alert = F.col("kind").isin("card", "transfer", "deposit")
     pattern_miss = F.col("amount").isNull() | F.col("description").isNull() | (
         (F.col("kind") != "transfer") & F.col("transaction_date").isNull()
