@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.llm.byte_bpe import decoded_bytes, with_token_ids
+from billfold.llm.clustering import cluster_vectors
 from billfold.llm.decontaminate import hit_words, is_contaminated, with_benchmark_matches
 from billfold.llm.embedding_dedup import near_duplicate_vectors
+from billfold.llm.merkle import dataset_manifest, folded, record_digest
 from billfold.llm.minhash import near_duplicates
 from billfold.llm.packing import pack_documents
 from billfold.llm.pii import KINDS, personal_data, train_tagger
@@ -116,3 +120,47 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", F.substring_index("digest", ":", -1).alias("payload_digest"),
         "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to byte-level tokens and decoded again; checksums stand for ids and bytes."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = with_token_ids(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(encoded, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on originals and, for a seventh of the ids, on altered copies."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    altered = record_digest("doc_id", "source", "lang", F.col("n_chars").cast("long") + 1, "text")
+    drawn = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    made = dataset_manifest(
+        docs.withColumn("altered", F.when(drawn, altered)),
+        record_digest("doc_id", "source", "lang", "n_chars", "text"),
+        group_col="lang", order_col="doc_id", carry=["doc_id", "altered"],
+    )
+    beside = F.array_join(F.transform("steps", lambda s: s["sibling"]), "")
+    return made.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        folded(F.coalesce("altered", "leaf"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters, with the squared distance summed over each cluster and over all."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+    sums = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()  # a row per cluster
+    total = sum(row["inertia"] for row in sums)
+    written = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    clusters = spark.createDataFrame(
+        [(row["cluster"], row["inertia"], total, written[row["cluster"]]) for row in sums],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
