@@ -1,11 +1,12 @@
 """Byte-level BPE: texts to token ids by a table of merge ranks, and ids back to bytes.
 
 A text is split into pre-tokens, and each is merged on its own: the pair of neighbours
-whose joined bytes have the least rank merges first, the leftmost of equal ones.  Pairs
-wait in a queue with one bucket per rank.  A bitmap in levels says which buckets hold
-anything, so the next rank is found by a few find-first-set steps however many pairs
-wait, and a pre-token of millions of bytes (a text without spaces, a run of blanks) takes
-time in proportion to its length.
+whose joined bytes have the least rank merges first, the leftmost of equal ones.  The
+pre-tokens that a worker does not know yet are merged together, as one linked list of
+tokens.  Its pairs wait in a queue with one bucket per rank; a bitmap in levels says which
+buckets hold anything, so the next rank is found by a few find-first-set steps however
+many pairs wait.  A bucket is merged as a whole, so a pre-token of millions of bytes (a
+text without spaces, a run of blanks) costs no more per byte than short words do.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +31,18 @@ _PRE_TOKENS = regex.compile(SPLIT_PATTERN)
 # White space behind anything else always starts a new pre-token, so a text can be cut there.
 _SAFE_CUT = regex.compile(r"(?<=\S)\s")
 # Characters split at a time, which bounds what a worker holds of a long text.
-STRETCH = 1 << 18
+STRETCH = 1 << 22
 
-# Pre-tokens whose ids a worker remembers, and the longest worth remembering.
-REMEMBERED = 400_000
-MEMORABLE = 64
+# Bytes of pre-tokens whose ids a worker remembers before it starts afresh.
+REMEMBERED = 8_000_000
 
 WORD_BITS = 64
+# Stands for the rank of a pair that does not merge.
+NEVER = np.iinfo(np.int64).max
 
 
 class RankQueue:
-    """Positions waiting by rank; ``pop`` gives the least rank, and its leftmost position."""
+    """Positions waiting by rank; ``pop`` gives the least rank with all its positions."""
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[int]] = {}
@@ -54,101 +54,170 @@ class RankQueue:
     def __bool__(self) -> bool:
         return bool(self._buckets)
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        for level in self._levels:
-            rank, bit = divmod(rank, WORD_BITS)
-            before = level[rank]
-            level[rank] = before | 1 << bit
-            if before:
-                break
+    def push(self, ranks: list[int], positions: list[int]) -> None:
+        for rank, position in zip(ranks, positions, strict=True):
+            bucket = self._buckets.get(rank)
+            if bucket is not None:
+                bucket.append(position)
+                continue
+            self._buckets[rank] = [position]
+            for level in self._levels:
+                rank, bit = divmod(rank, WORD_BITS)
+                before = level[rank]
+                level[rank] = before | 1 << bit
+                if before:
+                    break
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
         rank = 0
         for level in reversed(self._levels):
             word = level[rank]
             rank = rank * WORD_BITS + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            emptied = rank
-            for level in self._levels:
-                emptied, bit = divmod(emptied, WORD_BITS)
-                level[emptied] ^= 1 << bit
-                if level[emptied]:
-                    break
-        return rank, position
+        emptied = rank
+        for level in self._levels:
+            emptied, bit = divmod(emptied, WORD_BITS)
+            level[emptied] ^= 1 << bit
+            if level[emptied]:
+                break
+        return rank, self._buckets.pop(rank)
 
 
-class BytePairs(dict):
-    """Token ids of pre-tokens, worked out when first asked for."""
+class BytePairs:
+    """Merge ranks, and the ids (as 32-bit integers in a row) of the pre-tokens seen lately."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
         self.tokens = {i: token for token, i in ranks.items()}
-
-    def __missing__(self, pre_token: str) -> tuple[int, ...]:
-        data = pre_token.encode()
-        whole = self._ranks.get(data)
-        ids = self.merged(data) if whole is None else (whole,)
-        if len(data) <= MEMORABLE:
-            self[pre_token] = ids
-        return ids
-
-    def merged(self, data: bytes) -> tuple[int, ...]:
-        """Ids of the tokens left when no pair of neighbours has a rank.
-
-        Tokens are a linked list of their start positions.  A waiting pair counts only
-        if it still has the rank it was queued with; others are stale and skipped.
+        self._queue = RankQueue(max(ranks.values()) + 1)
+        self._bytes = np.array([ranks[bytes([i])] for i in range(256)])
+        # Every way to put a token together from two others.
+        pairs = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self._pairs = np.array([*sorted(pairs), NEVER])
+        self._merged = np.array([*(pairs[pair] for pair in sorted(pairs)), NEVER])
+        self._known: dict[str, bytes] = {}
+        self._held = 0
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = self._pairs.searchsorted(pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], NEVER)
+
+    def merged(self, words: list[bytes]) -> list[bytes]:
+        """The ids left of each word when no pair of its neighbours has a rank.
+
+        A waiting pair counts only if it still has the rank it was queued with; others are
+        stale and skipped.
         """
-        rank_of, queue, size = self._ranks.get, self._queue, len(data)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [rank_of(data[i : i + 2]) for i in range(size - 1)] + [None]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                queue.push(rank, i)
-        while queue:
-            rank, i = queue.pop()
-            if pair[i] != rank:
+        size = sum(map(len, words))
+        token = np.append(self._bytes[np.frombuffer(b"".join(words), np.uint8)], 0)
+        # A last entry that belongs to no word stands behind the end of the list.
+        word = np.append(np.repeat(np.arange(len(words)), [len(w) for w in words]), -1)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[size] = size
+        there = np.ones(size + 1, bool)
+        there[size] = False
+        pair = np.full(size + 1, NEVER)
+        pair[:-1] = np.where(word[:-1] == word[1:], self._rank(token[:-1], token[1:]), NEVER)
+        waiting = np.flatnonzero(pair != NEVER)
+        self._queue.push(pair[waiting].tolist(), waiting.tolist())
+        while self._queue:
+            rank, positions = self._queue.pop()
+            at = np.array(positions)
+            at = at[pair[at] == rank]
+            if len(at) > 1:
+                at = self._in_turn(np.unique(at), rank, token, word, after, before)
+            if not len(at):
                 continue
-            middle = after[i]
-            end = after[i] = after[middle]
-            pair[middle] = pair[i] = None
-            if end < size:
-                before[end] = i
-                rank = pair[i] = rank_of(data[i : after[end]])
-                if rank is not None:
-                    queue.push(rank, i)
-            left = before[i]
-            if left >= 0:
-                rank = pair[left] = rank_of(data[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
-        ids, i = [], 0
-        while i < size:
-            ids.append(self._ranks[data[i : after[i]]])
-            i = after[i]
-        return tuple(ids)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        parts, start = [], 0
-        while start < len(text):
-            cut = _SAFE_CUT.search(text, start + STRETCH)
-            end = cut.start() if cut else len(text)
-            found = _PRE_TOKENS.findall(text, start, end)
-            parts.append(np.fromiter(chain.from_iterable(map(self.__getitem__, found)), np.int32))
-            start = end
-            if len(self) > REMEMBERED:
-                self.clear()
-        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+            second = after[at]
+            end = after[second]
+            there[second] = False
+            pair[second] = NEVER
+            token[at], after[at], before[end] = rank, end, at
+            left = before[at]
+            changed = np.concatenate([at, left[(left >= 0) & (word[left] == word[at])]])
+            right = after[changed]
+            new = np.where(word[right] == word[changed], self._rank(token[changed], token[right]), NEVER)
+            pair[changed] = new
+            some = new != NEVER
+            self._queue.push(new[some].tolist(), changed[some].tolist())
+        ids = token[there].astype("<i4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(word[there], minlength=len(words)))
+        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _in_turn(
+        self, at: np.ndarray, rank: int, token: np.ndarray, word: np.ndarray, after: np.ndarray, before: np.ndarray
+    ) -> np.ndarray:
+        """Those of the pairs of one rank that may merge at once, as if one by one from the left.
+
+        Of pairs that share a token every other one merges.  If a merge makes a pair of a
+        lower rank, what follows in its word waits until that pair has merged.
+        """
+        number = np.arange(len(at))
+        joined = np.append(False, after[at[:-1]] == at[1:])
+        at = at[(number - np.maximum.accumulate(np.where(joined, 0, number))) % 2 == 0]
+        same = np.append(False, word[at[1:]] == word[at[:-1]])
+        if not same.any():
+            return at
+        second, left = after[at], before[at]
+        end = after[second]
+        beside = np.append(False, second[:-1] == left[1:])
+        lower = (word[end] == word[at]) & (self._rank(np.full(len(at), rank), token[end]) < rank)
+        to_left = np.where(beside, rank, token[left])
+        lower |= (left >= 0) & (word[left] == word[at]) & (self._rank(to_left, np.full(len(at), rank)) < rank)
+        if not lower.any():
+            return at
+        earlier = np.cumsum(lower) - lower
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
+        wait = earlier > earlier[first]
+        self._queue.push([rank] * int(wait.sum()), at[wait].tolist())
+        return at[~wait]
+
+    def _learn(self, pre_tokens: set[str]) -> None:
+        new = []
+        for pre_token in pre_tokens:
+            data = pre_token.encode()
+            self._held += len(data)
+            whole = self._ranks.get(data)
+            if whole is None:
+                new.append((pre_token, data))
+            else:
+                self._known[pre_token] = whole.to_bytes(4, "little")
+        if new:
+            names, words = zip(*new, strict=True)
+            self._known.update(zip(names, self.merged(words), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each whole text."""
+        parts: list[list[bytes]] = [[] for _ in texts]
+        found: list[tuple[int, list[str]]] = []
+        size = 0
+
+        def look_up() -> None:
+            if self._held > REMEMBERED:
+                self._known.clear()
+                self._held = 0
+            self._learn(set().union(*(pre_tokens for _, pre_tokens in found)).difference(self._known))
+            for row, pre_tokens in found:
+                parts[row].append(b"".join(map(self._known.__getitem__, pre_tokens)))
+            found.clear()
+
+        for row, text in enumerate(texts):
+            start = 0
+            while start < len(text):
+                cut = _SAFE_CUT.search(text, start + STRETCH)
+                end = cut.start() if cut else len(text)
+                found.append((row, _PRE_TOKENS.findall(text, start, end)))
+                size, start = size + end - start, end
+                if size >= STRETCH:
+                    look_up()
+                    size = 0
+        look_up()
+        return [np.frombuffer(b"".join(part), "<i4") for part in parts]
 
     def decode(self, ids: list[int]) -> bytes | None:
         """The bytes the ids stand for; None if one of them is no token."""
@@ -169,7 +238,7 @@ def _encoder(path: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = read_ranks(path)
         for texts in parts:
-            ids = [pairs.encode(text.as_py() or "") for text in texts]
+            ids = pairs.encode([text or "" for text in texts.to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)])
             values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))

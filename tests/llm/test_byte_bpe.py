@@ -22,18 +22,15 @@ def library(ranks_path):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_queue_gives_least_rank_and_leftmost_position():
+def test_queue_gives_the_least_rank_with_all_its_positions():
     queue, rng = RankQueue(300_000), random.Random(3)
     waiting = [(rng.choice([0, 63, 64, 4095, 4096, 262_144, 299_999, rng.randrange(300_000)]), i) for i in range(500)]
-    rng.shuffle(waiting)
-    for rank, position in waiting[:400]:
-        queue.push(rank, position)
-    first = [queue.pop() for _ in range(100)]
-    assert first == sorted(waiting[:400])[:100]
-    for rank, position in waiting[400:]:
-        queue.push(rank, position)
-    rest = sorted(sorted(waiting[:400])[100:] + waiting[400:])
-    assert [queue.pop() for _ in rest] == rest
+    want = {}
+    for rank, position in waiting:
+        want.setdefault(rank, []).append(position)
+    queue.push(*map(list, zip(*waiting)))
+    for rank in sorted(want):
+        assert queue.pop() == (rank, want[rank])
     assert not queue
 
 
@@ -62,8 +59,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks_path, library
 def test_long_texts_are_cut_where_no_pre_token_is(monkeypatch, ranks_path, library):
     monkeypatch.setattr("billfold.llm.byte_bpe.STRETCH", 7)
     pairs = read_ranks(ranks_path)
-    for text in odd_texts():
-        assert pairs.encode(text).tolist() == library.encode_ordinary(text)
+    for text, ids in zip(odd_texts(), pairs.encode(odd_texts()), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
 
 
 def test_a_lower_rank_may_appear_while_merging():
@@ -71,10 +68,9 @@ def test_a_lower_rank_may_appear_while_merging():
     ranks = {bytes([i]): i for i in range(256)} | {b"abc": 256, b"ab": 257, b"bc": 258, b"cab": 259, b"abcab": 260}
     library = tiktoken.Encoding("small", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(7)
-    pairs = BytePairs(ranks)
-    for _ in range(500):
-        text = "".join(rng.choices("abc", k=rng.randrange(2, 30)))
-        assert list(pairs[text]) == library.encode_ordinary(text)
+    texts = ["".join(rng.choices("abc", k=rng.randrange(2, 60))) for _ in range(3000)]
+    for text, ids in zip(texts, BytePairs(ranks).encode(texts), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
 
 
 def test_unknown_ids_decode_to_null(spark, ranks_path):
