@@ -177,7 +177,8 @@ def text_pipeline(text_col: str = "description", smoothing: float = 1.0, *, voca
     return Pipeline(stages=[
         SQLTransformer(statement=_tokenizer_statement(text_col)),
         CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=vocabulary_size),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
+        NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight", modelType="multinomial",
+                   smoothing=smoothing),
     ])
 
 
@@ -215,7 +216,12 @@ def fit_text_model(
         pipeline = text_pipeline(text_col, vocabulary_size=max(1, token_counts(rows, text_col).count()))
     else:
         pipeline = neural_pipeline(text_col, partitions=1 + min(count, most_rows) // 100_000)
-    return pipeline.fit(with_label_metadata(rows.select(text_col, "label")))
+    # Classes are numbered as they occur, so each one occurs: as an empty text of next to no weight.
+    every_class = rows.sparkSession.range(N_CLASSES).select(
+        F.lit("").alias(text_col), F.col("id").cast("int").alias("label"), F.lit(1e-9).alias("weight")
+    )
+    rows = rows.select(text_col, "label", F.lit(1.0).alias("weight"))
+    return pipeline.fit(with_label_metadata(rows.unionByName(every_class) if kind == "bayes" else rows))
 
 
 def scored(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -48,12 +48,16 @@ def _shown(c: Column) -> Column:
 
 
 def review_requests(outcomes: DataFrame) -> DataFrame:
-    """One review request per change inserted from email, with the conformed values.
+    """One review request per change inserted from email, with the conformed values."""
+    return form_requests(outcomes.where((F.col("status") == STATUS_INSERTED) & (F.col("pipeline_source") == SOURCE_EMAIL)))
+
+
+def form_requests(transactions: DataFrame) -> DataFrame:
+    """The review form to make for each transaction.
 
     Besides the form fields it keeps ``description`` and ``category_ml`` for the
     notification email.
     """
-    new = outcomes.where((F.col("status") == STATUS_INSERTED) & (F.col("pipeline_source") == SOURCE_EMAIL))
     head = F.concat(
         F.lit(PROMPT_HEAD.split("{guess}")[0]), _shown(F.col("category_ml")), F.lit(PROMPT_HEAD.split("{guess}")[1])
     )
@@ -66,7 +70,7 @@ def review_requests(outcomes: DataFrame) -> DataFrame:
         F.lit('"; Amount: "'), prompt_amount(F.col("amount")),
         F.lit('"'),
     )
-    return new.select(
+    return transactions.select(
         uuid5_dns(F.concat(F.lit("review-form:"), F.col("id"))).alias("form_id"),
         F.col("id").alias("record_id"),
         F.concat(F.lit('Categorize "'), _shown(F.col("description")), F.lit('" Transaction')).alias("name"),
@@ -200,16 +204,21 @@ def question_map_of(questions: DataFrame) -> dict[str, dict[str, str]]:
     return out
 
 
+def record_id_of(prompt: Column) -> Column:
+    """The ledger id that a review form's prompt names; null if it names none."""
+    record = F.regexp_substr(prompt, F.lit(r'(?s)Record ID: ".*?"'))
+    return F.regexp_extract(record, r'(?s)Record ID: "(.*?)"', 1)
+
+
 def resolve_corrections(forms: DataFrame, responses: DataFrame) -> DataFrame:
     """Each answered review form's latest answer with the record id from its prompt."""
     review_forms = forms.where((F.col("mime_type") == FORM_MIME_TYPE) & F.col("prompt").isNotNull())
     latest = latest_responses(responses)
     joined = review_forms.select("form_id", "prompt").join(latest, "form_id")
-    record = F.regexp_substr(F.col("prompt"), F.lit(r'(?s)Record ID: ".*?"'))
     answer = F.get(F.get(F.map_values("answers"), 0)["textAnswers"]["answers"], 0)["value"]
     return joined.select(
         "form_id",
-        F.regexp_extract(record, r'(?s)Record ID: "(.*?)"', 1).alias("record_id"),
+        record_id_of(F.col("prompt")).alias("record_id"),
         "response_id",
         "lastSubmittedTime",
         answer.alias("category"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.config import LEDGER_COLUMNS, run_dir, use_utc
+from billfold.operators import audit as A
 from billfold.operators import merge
 from billfold.operators import review as R
 from billfold.sources import feed as FD
@@ -195,3 +196,9 @@ def query_ledger_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LE
     for name in ("ledger", "message_cursors", "history_cursors"):
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def double_logged_transactions(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Manual ledger entries that repeat a transaction already captured from mail."""
+    use_utc(spark)
+    return A.double_logged_transactions(_ledger(spark, tables_dir), days)

@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import CATEGORIES, list_names, path_exists, run_dir, shared_dir, use_utc
+from billfold.config import CATEGORIES, SOURCE_CORRECTION, list_names, path_exists, run_dir, shared_dir, use_utc
 from billfold.functions.text import normalise_tokens
 from billfold.operators import model as MD
 from billfold.operators import review as R
@@ -126,15 +126,26 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_model(model: PipelineModel, model_dir: str) -> str:
     """Save ``model`` as a new version under ``model_dir`` and mark it complete last."""
+    version = save_model(model, model_dir)
+    put_in_force(model_dir, version)
+    return version
+
+
+def save_model(model: PipelineModel, model_dir: str) -> str:
+    """Save ``model`` as a new version that no reader takes up yet."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
-    path = f"{model_dir.rstrip('/')}/{version}"
-    model.save(path)
-    spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.text(f"{path}/{COMPLETE_MARKER}")
+    model.save(f"{model_dir.rstrip('/')}/{version}")
     return version
 
 
+def put_in_force(model_dir: str, version: str) -> None:
+    """Mark a saved version complete; readers take the newest such version."""
+    spark = SparkSession.getActiveSession()
+    marker = f"{model_dir.rstrip('/')}/{version}/{COMPLETE_MARKER}"
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.text(marker)
+
+
 def latest_model_version(model_dir: str) -> str | None:
     """The newest complete version under ``model_dir``, or None."""
     spark = SparkSession.getActiveSession()
@@ -163,6 +174,40 @@ def retrain_classifier(spark: SparkSession, tables_dir: str, model_dir: str | No
     )
 
 
+def retrain_if_better(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Retrain with users' reviewed transactions; the new model comes into force only if it wins.
+
+    A fifth of the reviewed rows, chosen by id and ``seed``, tests both models and trains
+    neither.  The present model is the newest version under ``model_dir``; without one it is
+    fit on the labelled descriptions and published first.  A candidate that is no better
+    stays saved but is never taken up.
+    """
+    use_utc(spark)
+    model_dir = model_dir or run_dir(spark, "models")
+    ledger = read_table(spark, tables_dir, "ledger", ["id", "description", "category", "pipeline_source"])
+    reviewed, _ = MD.labelled_rows(ledger.where(F.col("pipeline_source") == SOURCE_CORRECTION), "description", "category")
+    held_out = F.pmod(MD.row_hash(seed, "id"), F.lit(5)) == 0
+    labelled = _labelled(spark, tables_dir)
+    in_force = latest_model_version(model_dir) or publish_model(MD.fit_text_model(labelled), model_dir)
+    candidate = save_model(
+        MD.fit_text_model(labelled.unionByName(reviewed.where(~held_out).select("description", "label"))), model_dir
+    )
+    test = reviewed.where(held_out).select("description", "label")
+    now, then = (
+        MD.evaluate(MD.scored(PipelineModel.load(f"{model_dir.rstrip('/')}/{version}"), test)).first()
+        for version in (in_force, candidate)
+    )
+    better = now["rows"] > 0 and then["accuracy"] > now["accuracy"]
+    if better:
+        put_in_force(model_dir, candidate)
+    return spark.createDataFrame(
+        [(now["rows"], now["accuracy"], then["accuracy"], better, candidate if better else in_force)],
+        "test_rows BIGINT, current_accuracy DOUBLE, candidate_accuracy DOUBLE, published BOOLEAN, model_version STRING",
+    )
+
+
 def classify_transactions(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.config import DEFAULT_AS_OF, FORM_MIME_TYPE, LEDGER_COLUMNS, SOURCE_MANUAL, run_dir, use_utc
+from billfold.operators import audit as A
 from billfold.operators import merge
 from billfold.operators import messages as M
 from billfold.operators import review as R
@@ -157,12 +158,9 @@ def feedback_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.feedback_confusion(_reviewed(spark, tables_dir))
 
 
-def combine_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Bag union of email-extracted and complete manual transactions."""
-    msgs = _mail(spark, tables_dir, MAIL_COLUMNS)
-    outcomes = M.extraction_outcomes(msgs)
+def combined(outcomes: DataFrame, manual: DataFrame, as_of: str) -> DataFrame:
+    """Bag union of extracted mail and complete manual entries, amounts and dates as written."""
     email = M.transaction_rows(outcomes, _as_of(as_of), amount_as_text=True)
-    manual = R.manual_transactions(_responses(spark, tables_dir), _question_map(spark, tables_dir), _as_of(as_of))
     manual = manual.where("complete").select(
         "id", F.lit(None).cast("string").alias("message_id"), F.lit(None).cast("string").alias("mailbox_id"),
         "transaction_type", F.col("amount").alias("amount_text"), "transaction_date", "description", "category",
@@ -173,3 +171,26 @@ def combine_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
         F.lit(None).cast("string").alias("category"), "updated_at", "pipeline_source",
     )
     return email.unionByName(manual)
+
+
+def combine_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Bag union of email-extracted and complete manual transactions."""
+    outcomes = M.extraction_outcomes(_mail(spark, tables_dir, MAIL_COLUMNS))
+    manual = R.manual_transactions(_responses(spark, tables_dir), _question_map(spark, tables_dir), _as_of(as_of))
+    return combined(outcomes, manual, as_of)
+
+
+def missed_review_requests(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    sender: str = R.DEFAULT_SENDER,
+    to: str = R.DEFAULT_RECIPIENT,
+    form_url: str = R.DEFAULT_FORM_URL,
+) -> DataFrame:
+    """Ask for the reviews that a broken-off run never requested: one per stored email record without a form."""
+    out_dir = out_dir or run_dir(spark, "missed-reviews")
+    found = A.missed_review_requests(L._ledger(spark, tables_dir), _forms(spark, tables_dir))
+    requests = write_table(found, f"{out_dir}/outbox/review_requests")
+    write_table(R.review_emails(requests, sender, to, form_url), f"{out_dir}/outbox/review_emails")
+    return requests.select("form_id", "record_id", "name", "prompt", "options")

@@ -115,3 +115,9 @@ def test_neural_option_beats_majority(spark, data_root):
     for r in scored:
         by_text.setdefault(r.description, set()).add(r.predicted)
     assert all(len(v) == 1 for v in by_text.values())
+
+
+def test_labels_keep_their_number_when_classes_are_missing(spark):
+    rows = spark.createDataFrame([("noodle", 0), ("ferry", 8), ("ferry boat", 8), ("lecture", 4)], "description string, label int")
+    got = MD.scored(MD.fit_text_model(rows), rows).collect()
+    assert all(r.predicted == r.label and len(r.probs) == MD.N_CLASSES for r in got)
