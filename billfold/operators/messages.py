@@ -14,50 +14,18 @@ message, not the mailbox.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.config import SOURCE_EMAIL
-from billfold.functions.dates import long_date
 from billfold.functions.ids import uuid5_dns
 from billfold.functions.mime import first_received_at, with_decoded_message
+from billfold.operators.formats import ALERTS, CARD, DEPOSIT, TRANSFER, TRANSFER_RECIPIENT, AlertFormat
+from billfold.operators.formats import by_format, extracted_fields, field, format_of
 
 MESSAGE_KEY = ["mailbox_id", "message_id"]
-ALERT_KINDS = ("card", "transfer", "deposit")
-
-# Subjects that identify the three alert kinds.
-CARD_SUBJECT = "Credit card transaction exceeds alert limit you set"
-DEPOSIT_SUBJECT = "Receipt: Direct Deposit Received"
-TRANSFER_SUBJECT = r"(?U)You sent \$[\d,]+\.\d{2} to "
-
-# Field patterns of the three alert layouts, as written.  ``(?s)`` lets ``.``
-# cross line breaks, ``(?U)`` gives ``\d``, ``\w`` and ``\s`` their Unicode
-# meaning.  Patterns with two lazy wildcards in a row are computed below in
-# linear time with the same first groups (deposit cells, memo, HTML merchant).
-AMT = r"([\d,]+\.\d{2})"
-DATE = r"(\w+\s\d{2},\s\d{4})"
-CARD_AMOUNT = r"(?sU)Amount:.*?\*\$" + AMT + r"\*"
-CARD_AMOUNT_HTML = r"(?sU)Amount:.*?<b>\$" + AMT + r"</b>"
-CARD_DATE = r"(?sU)Date:.*?\*" + DATE + r"\*"
-CARD_DATE_HTML = r"(?sU)Date:.*?<b>" + DATE + r"</b>"
-CARD_WHERE = r"(?sU)Where:\s*\*(.*?)\*"
-TRANSFER_SENT = r"(?sU)You sent \$" + AMT + r" to (.+?)[\s]*</td>"
-
-
-def first_group(text: Column, pattern: str, group: int = 1) -> Column:
-    """Group ``group`` of the first match of ``pattern``; null when nothing matches.
-
-    An empty group on a hit stays ``''``.  The long text is scanned once by
-    ``regexp_substr``; the group is then taken from the short matched text.
-    """
-    hit = F.regexp_substr(text, F.lit(pattern))
-    return F.regexp_extract(hit, pattern, group)
-
-
-def amount_fields(digits: Column) -> dict[str, Column]:
-    """Matched amount digits without thousands separators, as text and as a double."""
-    text = F.regexp_replace(digits, ",", "")
-    return {"amount_text": text, "amount": text.try_cast("double")}
 
 
 def winning_copies(messages: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -85,8 +53,13 @@ def resolve_copies(per_copy: DataFrame, values: list[str]) -> DataFrame:
     return out.select(*MESSAGE_KEY, *[F.col("_best")[c].alias(c) for c in values])
 
 
-def decoded(winners: DataFrame, with_receipt: bool = False, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """Winning copies with decoded subject, content type, body and kind.
+def decoded(
+    winners: DataFrame,
+    with_receipt: bool = False,
+    kinds: tuple[str, ...] | None = None,
+    formats: Sequence[AlertFormat] = ALERTS,
+) -> DataFrame:
+    """Winning copies with decoded subject, content type, body and kind (the name of their format).
 
     With ``kinds`` only messages of those kinds get a body; routing needs the
     subject alone, so other mail is never split into parts.
@@ -94,9 +67,9 @@ def decoded(winners: DataFrame, with_receipt: bool = False, kinds: tuple[str, ..
     rows = winners
     if with_receipt:
         rows = rows.withColumn("received_at", first_received_at(F.col("headers")))
-    body_if = None if kinds is None else (lambda subject: kind_of(subject).isin(*kinds))
+    body_if = None if kinds is None else (lambda subject: format_of(subject, formats).isin(*kinds))
     out = with_decoded_message(rows, "raw", body_if=body_if)
-    return out.withColumn("kind", kind_of(F.col("subject")))
+    return out.withColumn("kind", format_of(F.col("subject"), formats))
 
 
 def sealed(df: DataFrame) -> DataFrame:
@@ -115,16 +88,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return out.select(*MESSAGE_KEY, "decoded", "subject", "content_type", "body")
 
 
-def kind_of(subject: Column) -> Column:
-    """Alert kind by subject: card, transfer, deposit, else other."""
-    return (
-        F.when(subject == F.lit(CARD_SUBJECT), F.lit("card"))
-        .when(subject.rlike(TRANSFER_SUBJECT), F.lit("transfer"))
-        .when(subject == F.lit(DEPOSIT_SUBJECT), F.lit("deposit"))
-        .otherwise(F.lit("other"))
-    )
-
-
 def route_alerts(messages: DataFrame) -> DataFrame:
     """Label every distinct message card, transfer, deposit or other."""
     return decoded(winning_copies(messages), kinds=()).select(*MESSAGE_KEY, "kind")
@@ -136,131 +99,32 @@ def received_times(messages: DataFrame) -> DataFrame:
     return winners.select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
 
 
-def _after_match(text: Column, pattern: str) -> Column:
-    """The text after the first match of ``pattern``; null when nothing matches.
-
-    ``text`` appears once, so a chain of these searches each stretch once.
-    """
-    return F.get(F.split(text, pattern, 2), 1)
-
-
-def _after(text: Column, literal: str) -> Column:
-    """The text after the first occurrence of ``literal``; null when it is absent."""
-    return _after_match(text, rf"\Q{literal}\E")
-
-
-def bold_after(body: Column, label: str, trim: bool) -> Column:
-    """First group of ``label.*?<b>(.*?)</b>`` (or ``\\s*(.+?)\\s*</b>`` with ``trim``) in linear time.
-
-    The lazy pattern settles on the first ``<b>`` after the first ``label``: if
-    the rest cannot match there, it cannot match at any later ``<b>``, whose
-    remaining text is a suffix.  The rest is matched anchored at that ``<b>``.
-    """
-    rest = _after(_after(body, label), "<b>")
-    inner = r"(?sU)^\s*(.+?)\s*</b>" if trim else r"(?sU)^(.*?)</b>"
-    return first_group(rest, inner)
-
-
-def card_fields(body: Column) -> dict[str, Column]:
-    """Amount, date and merchant of a card alert; each field falls back to HTML alone."""
-    return {
-        **amount_fields(F.coalesce(first_group(body, CARD_AMOUNT), first_group(body, CARD_AMOUNT_HTML))),
-        "transaction_date": F.coalesce(first_group(body, CARD_DATE), first_group(body, CARD_DATE_HTML)),
-        "description": F.coalesce(first_group(body, CARD_WHERE), bold_after(body, "Where:", trim=False)),
-    }
-
-
-def transfer_fields(body: Column, received_at: Column) -> dict[str, Column]:
-    """Amount, recipient and memo of a sent transfer, dated by the UTC receipt day."""
-    sent = F.regexp_substr(body, F.lit(TRANSFER_SENT))
-    return {
-        **amount_fields(F.regexp_extract(sent, TRANSFER_SENT, 1)),
-        "recipient": F.regexp_extract(sent, TRANSFER_SENT, 2),
-        "description": bold_after(body, "Your message", trim=True),
-        "transaction_date": long_date(received_at),
-    }
-
-
-def labelled_cell(body: Column, label: str, value: str) -> Column:
-    """First group of ``label.*?<td.*?>\\s*(value)\\s*</td>`` in linear time.
-
-    ``.`` crosses lines and the first match counts.  The match must start at
-    the first ``label``; the first ``<td`` after it always serves, because its
-    lazy ``.*?>`` can stretch to any later ``>``; the capture is then the first
-    ``>\\s*(value)\\s*</td>`` after that ``<td``.  The nested lazy form
-    backtracks quadratically on a long body that almost matches.
-    """
-    rest = _after(_after(body, label), "<td")
-    return first_group(rest, r"(?sU)>\s*" + value + r"\s*</td>")
-
-
-def deposit_amount(body: Column) -> Column:
-    """The amount digits of a deposit body in linear time.
-
-    Same result as ``Amount:.*?<td.*?>\\s*\\$\\s*</td>\\s*<td.*?>\\s*(AMT)\\s*</td>``:
-    the lazy pattern settles on the first ``$`` cell after the first ``<td``
-    that follows ``Amount:``, then on the first amount cell after the ``<td``
-    that follows that ``$`` cell.
-    """
-    rest = _after(_after(body, "Amount:"), "<td")
-    after_dollar = _after_match(rest, r"(?sU)>\s*\$\s*</td>\s*<td")
-    return first_group(after_dollar, r"(?sU)>\s*" + AMT + r"\s*</td>")
-
-
-def deposit_sender(body: Column) -> Column:
-    """First group of ``From:.*?<td.*?>\\s*(.+?)\\s*</td>`` in linear time.
-
-    After the first ``<td`` following ``From:`` the lazy pattern takes the
-    first ``>``: if the rest cannot match there, it cannot match at any later
-    ``>`` either.  The remaining match is anchored at that ``>``.
-    """
-    rest = _after(_after(body, "From:"), "<td")
-    return first_group(_after(rest, ">"), r"(?sU)^\s*(.+?)\s*</td>")
-
-
-def deposit_fields(body: Column) -> dict[str, Column]:
-    """Amount, date and sender of a direct deposit laid out in table cells."""
-    sender = deposit_sender(body)
-    return {
-        **amount_fields(deposit_amount(body)),
-        "transaction_date": labelled_cell(body, "On:", DATE),
-        "sender": sender,
-        "description": F.concat(F.lit("Sender: "), sender),
-    }
-
-
-def _fields_of(messages: DataFrame, kind: str, fields: dict[str, Column], with_receipt: bool = False) -> DataFrame:
-    rows = decoded(winning_copies(messages), with_receipt, kinds=(kind,))
-    picked = rows.select(*MESSAGE_KEY, "kind", *[v.alias(k) for k, v in fields.items()])
-    return sealed(picked).where(F.col("kind") == kind).drop("kind")
+def _alerts_of(messages: DataFrame, alert: AlertFormat, fields: list[str], **more: Column) -> DataFrame:
+    """The named fields, and ``more``, of every distinct message of one format."""
+    rows = decoded(winning_copies(messages), with_receipt=True, kinds=(alert.name,))
+    found = extracted_fields(F.col("kind"), F.col("body"), F.col("received_at"), [alert]) | more
+    found["amount"] = found["amount_text"].try_cast("double")
+    picked = rows.select(*MESSAGE_KEY, "kind", *[found[name].alias(name) for name in fields])
+    return sealed(picked).where(F.col("kind") == alert.name).drop("kind")
 
 
 def card_charges(messages: DataFrame) -> DataFrame:
     """Amount, date and merchant of every distinct card alert."""
-    f = card_fields(F.col("body"))
-    return _fields_of(messages, "card", {c: f[c] for c in ("amount", "transaction_date", "description")})
+    return _alerts_of(messages, CARD, ["amount", "transaction_date", "description"])
 
 
 def transfers(messages: DataFrame) -> DataFrame:
     """Amount, recipient, memo and receipt day of every distinct transfer receipt."""
-    f = transfer_fields(F.col("body"), F.col("received_at"))
-    cols = ("amount", "recipient", "description", "transaction_date")
-    return _fields_of(messages, "transfer", {c: f[c] for c in cols}, with_receipt=True)
+    recipient = field(F.col("body"), TRANSFER_RECIPIENT)
+    return _alerts_of(messages, TRANSFER, ["amount", "recipient", "description", "transaction_date"], recipient=recipient)
 
 
 def deposits(messages: DataFrame) -> DataFrame:
     """Amount, date and sender of every distinct direct-deposit receipt."""
-    f = deposit_fields(F.col("body"))
-    return _fields_of(messages, "deposit", {c: f[c] for c in ("amount", "transaction_date", "description")})
-
+    return _alerts_of(messages, DEPOSIT, ["amount", "transaction_date", "description"])
 
-OUTCOME_COLUMNS = [
-    "decoded", "subject", "kind", "received_at", "amount", "amount_text", "transaction_date", "description",
-    "reject_reason", "is_transaction",
-]
 
-
-def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
+def outcomes_of(winners: DataFrame, keep_raw: bool = False, formats: Sequence[AlertFormat] = ALERTS) -> DataFrame:
     """Kind, extracted fields and reject reason of each winning copy.
 
     ``reject_reason`` is null both for a message that becomes a transaction and
@@ -268,13 +132,9 @@ def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``is_transaction`` tells the two apart.  Other columns of ``winners``
     (besides headers, and raw unless ``keep_raw``) are kept.
     """
-    routed = decoded(winners, with_receipt=True, kinds=ALERT_KINDS)
-    body, kind = F.col("body"), F.col("kind")
-    card, dep = card_fields(body), deposit_fields(body)
-    xfer = transfer_fields(body, F.col("received_at"))
-
-    def by_kind(name: str) -> Column:
-        return F.when(kind == "card", card[name]).when(kind == "transfer", xfer[name]).when(kind == "deposit", dep[name])
+    names = tuple(f.name for f in formats)
+    routed = decoded(winners, with_receipt=True, kinds=names, formats=formats)
+    found = extracted_fields(F.col("kind"), F.col("body"), F.col("received_at"), formats)
 
     dropped = ("headers",) if keep_raw else ("raw", "headers")
     carried = [c for c in winners.columns if c not in dropped]
@@ -284,19 +144,18 @@ def outcomes_of(winners: DataFrame, keep_raw: bool = False) -> DataFrame:
         "subject",
         "kind",
         "received_at",
-        by_kind("amount_text").alias("amount_text"),
-        by_kind("transaction_date").alias("transaction_date"),
-        by_kind("description").alias("description"),
+        *[value.alias(name) for name, value in found.items()],
     ).withColumn("amount", F.col("amount_text").try_cast("double"))
-    alert = F.col("kind").isin("card", "transfer", "deposit")
+    alert = F.col("kind").isin(*names)
+    by_receipt = F.col("kind").isin(*[f.name for f in formats if f.transaction_date is None])
     pattern_miss = F.col("amount").isNull() | F.col("description").isNull() | (
-        (F.col("kind") != "transfer") & F.col("transaction_date").isNull()
+        ~by_receipt & F.col("transaction_date").isNull()
     )
     reason = (
         F.when(~F.col("decoded"), F.lit("undecodable"))
         .when(F.col("subject").isNull(), F.lit("no subject"))
         .when(alert & pattern_miss, F.lit("missing field"))
-        .when((F.col("kind") == "transfer") & F.col("received_at").isNull(), F.lit("no receipt time"))
+        .when(by_receipt & F.col("received_at").isNull(), F.lit("no receipt time"))
     )
     out = fields.select("*", reason.alias("reject_reason"), (alert & reason.isNull()).alias("is_transaction"))
     return sealed(out)
@@ -307,16 +166,23 @@ def extraction_outcomes(messages: DataFrame) -> DataFrame:
     return outcomes_of(winning_copies(messages))
 
 
-def transaction_rows(outcomes: DataFrame, as_of: Column, amount_as_text: bool = False) -> DataFrame:
+def transaction_rows(
+    outcomes: DataFrame,
+    as_of: Column,
+    amount_as_text: bool = False,
+    formats: Sequence[AlertFormat] = ALERTS,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Ledger-shaped rows of the messages that became transactions.
 
     With ``amount_as_text`` the amount is the matched digits without commas
-    (column ``amount_text``) instead of a double.
+    (column ``amount_text``) instead of a double.  ``carry`` names columns to keep in front.
     """
     return outcomes.where(F.col("is_transaction")).select(
+        *carry,
         uuid5_dns(F.col("message_id")).alias("id"),
         *MESSAGE_KEY,
-        F.when(F.col("kind") == "deposit", F.lit("debit")).otherwise(F.lit("credit")).alias("transaction_type"),
+        by_format(F.col("kind"), formats, lambda f: f.transaction_type, F.lit).alias("transaction_type"),
         "amount_text" if amount_as_text else "amount",
         "transaction_date",
         "description",
@@ -330,6 +196,17 @@ def extract_transactions(messages: DataFrame, as_of: Column) -> DataFrame:
     return transaction_rows(extraction_outcomes(messages), as_of)
 
 
+def extract_by_formats(messages: DataFrame, as_of: Column, formats: Sequence[AlertFormat]) -> tuple[DataFrame, DataFrame]:
+    """``(transactions, incomplete)`` of the messages that belong to one of ``formats``.
+
+    Both name the format; ``incomplete`` has the reason why a message gives no transaction.
+    """
+    outcomes = outcomes_of(winning_copies(messages), formats=formats)
+    rows = transaction_rows(outcomes.withColumn("format", F.col("kind")), as_of, formats=formats, carry=["format"])
+    missing = outcomes.where(F.col("kind").isin(*[f.name for f in formats]) & F.col("reject_reason").isNotNull())
+    return rows, missing.select(F.col("kind").alias("format"), *MESSAGE_KEY, F.col("reject_reason").alias("reason"))
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that give no transaction although they are not plainly unrelated."""
     return extraction_outcomes(messages).where(F.col("reject_reason").isNotNull()).select(

@@ -18,6 +18,7 @@ from billfold.functions.mime import first_received_at
 from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
+from billfold.operators.formats import WITH_FORWARDED, read_formats
 from billfold.sources.sinks import record_json, write_table, write_topic
 from billfold.sources.tables import read_table
 
@@ -74,6 +75,26 @@ def extract_transactions(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return M.extract_transactions(_mail(spark, tables_dir, MAIL_COLUMNS), _as_of(as_of))
 
 
+def extract_by_alert_formats(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    formats: DataFrame | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Transactions of all messages that belong to one of a table of alert formats.
+
+    ``formats`` is a table as :func:`billfold.operators.formats.write_formats` makes it; by
+    default it holds the three alerts and forwarded ones.  Messages that lack a field go to a
+    quarantine under ``out_dir`` with the format's name.
+    """
+    table = WITH_FORWARDED if formats is None else read_formats(formats)
+    out_dir = out_dir or run_dir(spark, "alert-formats")
+    found, incomplete = M.extract_by_formats(_mail(spark, tables_dir, COPY_COLUMNS), _as_of(as_of), table)
+    write_table(incomplete, f"{out_dir}/quarantine")
+    return found
+
+
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot become transactions, with the reason."""
     return M.rejected_messages(_mail(spark, tables_dir, MAIL_COLUMNS))

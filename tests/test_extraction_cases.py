@@ -2,9 +2,13 @@
 
 import base64
 
+import pytest
 from pyspark.sql import functions as F
 
+from billfold.operators import formats
 from billfold.operators import messages as M
+from billfold.operators.formats import field
+from billfold.plans import mail
 
 CARD = "Credit card transaction exceeds alert limit you set"
 DEPOSIT = "Receipt: Direct Deposit Received"
@@ -46,11 +50,14 @@ def _rows():
     return rows
 
 
+MAIL = (
+    "mailbox_id STRING, message_id STRING, internal_date BIGINT, raw STRING, "
+    "payload STRUCT<headers: ARRAY<STRUCT<name: STRING, value: STRING>>>"
+)
+
+
 def test_literal_cases(spark):
-    rows = _rows()
-    df = spark.createDataFrame(
-        rows, "mailbox_id STRING, message_id STRING, internal_date BIGINT, raw STRING, "
-              "payload STRUCT<headers: ARRAY<STRUCT<name: STRING, value: STRING>>>")
+    df = spark.createDataFrame(_rows(), MAIL)
     tx = {r.message_id: r for r in M.extract_transactions(df, F.lit("2024-02-01")).collect()}
     rej = {r.message_id: r.reason for r in M.rejected_messages(df).collect()}
     assert set(tx) == {"empty-merchant", "star-merchant", "html-fallback", "fwd-transfer", "deposit"}
@@ -87,9 +94,9 @@ def test_deposit_cells(spark):
     df = spark.createDataFrame([(c[0],) for c in cases], "body STRING")
     got = df.select(
         "body",
-        M.deposit_amount(F.col("body")).alias("a"),
-        M.labelled_cell(F.col("body"), "On:", M.DATE).alias("d"),
-        M.deposit_sender(F.col("body")).alias("s"),
+        field(F.col("body"), formats.DEPOSIT.amount).alias("a"),
+        field(F.col("body"), formats.DEPOSIT.transaction_date).alias("d"),
+        field(F.col("body"), formats.DEPOSIT.description).alias("s"),
     ).collect()
     assert [tuple(r) for r in got] == cases
 
@@ -102,6 +109,41 @@ def test_bold_text_after_a_label(spark):
         ("<b>a</b>Your message<b>b</b>", None, "b"), ("Your message<b>" + "x" * 5000, None, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "body STRING")
-    got = df.select("body", M.bold_after(F.col("body"), "Where:", trim=False).alias("w"),
-                    M.bold_after(F.col("body"), "Your message", trim=True).alias("m")).collect()
+    got = df.select("body", field(F.col("body"), formats.CARD.description[1:]).alias("w"),
+                    field(F.col("body"), formats.TRANSFER.description).alias("m")).collect()
     assert [tuple(r) for r in got] == cases
+
+
+def test_a_new_format_is_a_new_row(spark, scratch):
+    # A made-up alert of another bank: no code knows it.
+    body = "Charged EUR 17.20 at <i>Kiosk</i> on 2024-05-06."
+    more = ("box", "other-bank", 1, _message("Card used abroad (no. 7)", body), {"headers": []})
+    lacking = ("box", "other-bank-cut", 1, _message("Card used abroad (no. 8)", "Charged EUR 3.00"), {"headers": []})
+    spark.createDataFrame([*_rows(), more, lacking], MAIL).write.parquet(f"{scratch}/mail_messages.parquet")
+    known = formats.write_formats(spark)
+    assert formats.read_formats(known) == list(formats.WITH_FORWARDED)
+    abroad = formats.AlertFormat(
+        name="abroad", subject_contains="^Card used abroad", transaction_type="credit",
+        amount=[["no such text", "(x)"], [r"EUR ([\d.]+)"]], transaction_date=[[" on ", r"^([\d-]{10})"]],
+        description=[["<i>", "^(.*?)</i>"]], description_prefix="Abroad: ",
+    )
+    table = known.unionByName(formats.write_formats(spark, [abroad]).withColumn("position", F.lit(99)))
+
+    before = {tuple(r) for r in mail.extract_by_alert_formats(spark, scratch).collect()}
+    got = mail.extract_by_alert_formats(spark, scratch, formats=table, out_dir=f"{scratch}/out").collect()
+    (new,) = [r for r in got if r.format == "abroad"]
+    assert (new.message_id, new.amount, new.transaction_date, new.description, new.transaction_type) == (
+        "other-bank", 17.2, "2024-05-06", "Abroad: Kiosk", "credit")
+    assert {tuple(r) for r in got if r.format != "abroad"} == before
+    assert {r.message_id: r.format for r in got}["fwd-card"] == "forwarded card"
+    assert {tuple(r)[1:] for r in got if r.format in ("card", "transfer", "deposit")} == {
+        tuple(r) for r in M.extract_transactions(spark.createDataFrame(_rows(), MAIL), F.lit("2024-02-01 00:00:00")).collect()}
+    missing = {(r.format, r.message_id, r.reason) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    assert missing == {("card", "one-digit-day", "missing field"), ("transfer", "no-memo", "missing field"),
+                       ("deposit", "deposit-no-amount", "missing field"), ("abroad", "other-bank-cut", "missing field")}
+
+
+def test_a_format_needs_one_subject_rule():
+    for rules in ({}, {"subject_equals": "a", "subject_contains": "b"}):
+        with pytest.raises(ValueError, match="one subject rule"):
+            formats.AlertFormat(name="x", transaction_type="credit", amount=[], description=[], **rules)
