@@ -45,7 +45,7 @@ class RankQueue:
     """Positions waiting by rank; ``pop`` gives the least rank with all its positions."""
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[np.ndarray]] = {}
         # The lowest level has a bit per rank, every other one a bit per word below it.
         self._levels = [[0] * -(-ranks // WORD_BITS)]
         while len(self._levels[-1]) > 1:
@@ -54,13 +54,19 @@ class RankQueue:
     def __bool__(self) -> bool:
         return bool(self._buckets)
 
-    def push(self, ranks: list[int], positions: list[int]) -> None:
-        for rank, position in zip(ranks, positions, strict=True):
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        if not len(ranks):
+            return
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
+        ends = [*starts[1:].tolist(), len(ranks)]
+        for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), ends, strict=True):
             bucket = self._buckets.get(rank)
             if bucket is not None:
-                bucket.append(position)
+                bucket.append(positions[start:end])
                 continue
-            self._buckets[rank] = [position]
+            self._buckets[rank] = [positions[start:end]]
             for level in self._levels:
                 rank, bit = divmod(rank, WORD_BITS)
                 before = level[rank]
@@ -68,7 +74,7 @@ class RankQueue:
                 if before:
                     break
 
-    def pop(self) -> tuple[int, list[int]]:
+    def pop(self) -> tuple[int, np.ndarray]:
         rank = 0
         for level in reversed(self._levels):
             word = level[rank]
@@ -79,7 +85,7 @@ class RankQueue:
             level[emptied] ^= 1 << bit
             if level[emptied]:
                 break
-        return rank, self._buckets.pop(rank)
+        return rank, np.concatenate(self._buckets.pop(rank))
 
 
 class BytePairs:
@@ -124,10 +130,9 @@ class BytePairs:
         pair = np.full(size + 1, NEVER)
         pair[:-1] = np.where(word[:-1] == word[1:], self._rank(token[:-1], token[1:]), NEVER)
         waiting = np.flatnonzero(pair != NEVER)
-        self._queue.push(pair[waiting].tolist(), waiting.tolist())
+        self._queue.push(pair[waiting], waiting)
         while self._queue:
-            rank, positions = self._queue.pop()
-            at = np.array(positions)
+            rank, at = self._queue.pop()
             at = at[pair[at] == rank]
             if len(at) > 1:
                 at = self._in_turn(np.unique(at), rank, token, word, after, before)
@@ -144,7 +149,7 @@ class BytePairs:
             new = np.where(word[right] == word[changed], self._rank(token[changed], token[right]), NEVER)
             pair[changed] = new
             some = new != NEVER
-            self._queue.push(new[some].tolist(), changed[some].tolist())
+            self._queue.push(new[some], changed[some])
         ids = token[there].astype("<i4").tobytes()
         ends = 4 * np.cumsum(np.bincount(word[there], minlength=len(words)))
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
@@ -174,7 +179,7 @@ class BytePairs:
         earlier = np.cumsum(lower) - lower
         first = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
         wait = earlier > earlier[first]
-        self._queue.push([rank] * int(wait.sum()), at[wait].tolist())
+        self._queue.push(np.full(int(wait.sum()), rank), at[wait])
         return at[~wait]
 
     def _learn(self, pre_tokens: set[str]) -> None:

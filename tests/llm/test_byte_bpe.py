@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -28,9 +29,10 @@ def test_queue_gives_the_least_rank_with_all_its_positions():
     want = {}
     for rank, position in waiting:
         want.setdefault(rank, []).append(position)
-    queue.push(*map(list, zip(*waiting)))
+    queue.push(*np.array(waiting).T)
     for rank in sorted(want):
-        assert queue.pop() == (rank, want[rank])
+        least, positions = queue.pop()
+        assert (least, positions.tolist()) == (rank, want[rank])
     assert not queue
 
 
