@@ -33,8 +33,8 @@ _SAFE_CUT = regex.compile(r"(?<=\S)\s")
 # Characters split at a time, which bounds what a worker holds of a long text.
 STRETCH = 1 << 22
 
-# Bytes of pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 8_000_000
+# Bytes of pre-tokens whose ids a worker remembers before it drops those that do not recur.
+REMEMBERED = 3_000_000
 
 WORD_BITS = 64
 # Stands for the rank of a pair that does not merge.
@@ -96,6 +96,8 @@ class BytePairs:
         self.tokens = {i: token for token, i in ranks.items()}
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._bytes = np.array([ranks[bytes([i])] for i in range(256)])
+        self._token_at = np.full(max(self.tokens) + 1, None)
+        self._token_at[list(self.tokens)] = list(self.tokens.values())
         # Every way to put a token together from two others.
         pairs = {
             ranks[token[:i]] << 32 | ranks[token[i:]]: rank
@@ -203,10 +205,11 @@ class BytePairs:
         size = 0
 
         def look_up() -> None:
+            present = set().union(*(pre_tokens for _, pre_tokens in found))
             if self._held > REMEMBERED:
-                self._known.clear()
-                self._held = 0
-            self._learn(set().union(*(pre_tokens for _, pre_tokens in found)).difference(self._known))
+                self._known = {word: self._known[word] for word in present & self._known.keys()}
+                self._held = sum(map(len, self._known))
+            self._learn(present.difference(self._known))
             for row, pre_tokens in found:
                 parts[row].append(b"".join(map(self._known.__getitem__, pre_tokens)))
             found.clear()
@@ -224,12 +227,12 @@ class BytePairs:
         look_up()
         return [np.frombuffer(b"".join(part), "<i4") for part in parts]
 
-    def decode(self, ids: list[int]) -> bytes | None:
+    def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes the ids stand for; None if one of them is no token."""
-        try:
-            return b"".join(map(self.tokens.__getitem__, ids))
-        except KeyError:
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._token_at):
             return None
+        tokens = self._token_at[ids].tolist()
+        return None if None in tokens else b"".join(tokens)
 
 
 @lru_cache(maxsize=2)
@@ -255,7 +258,8 @@ def _decoder(path: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = read_ranks(path)
         for lists in parts:
-            yield pa.array([None if ids is None else pairs.decode(ids) for ids in lists.to_pylist()], pa.binary())
+            rows = (None if ids.values is None else ids.values.fill_null(-1).to_numpy() for ids in lists)
+            yield pa.array([None if ids is None else pairs.decode(ids) for ids in rows], pa.binary())
 
     return decode
 
