@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, list_names, use_utc
+from billfold.config import DEFAULT_AS_OF, DEFAULT_LABELS, LEDGER_COLUMNS, list_names, path_exists, use_utc
 from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
@@ -57,6 +57,11 @@ def ingest_mail_stream(
     them, writes the records as JSON lines to ``work_dir/transactions`` and the
     rejected messages to ``work_dir/quarantine``.  The checkpoint replaces the
     cursor: every arriving message is processed once it arrives, however late.
+
+    A later copy of a message may change or end the record written for it, or bring the
+    labels that were missing.  The record that then holds is written to the topic, and the
+    one it replaces to ``work_dir/withdrawals``: the distinct records of the topic without
+    the withdrawn ones are always those returned.
     """
     use_utc(spark)
     labels = DEFAULT_LABELS if labels is None else labels
@@ -67,16 +72,21 @@ def ingest_mail_stream(
         found = M.outcomes_of(M.winning_copies(batch, {"labelled": flag}), keep_raw=True).cache()
         outcomes = found.where("labelled")
         try:
-            records = M.transaction_rows(outcomes, as_of_col)
             # A copy without the labels, or one that gives no record, may still turn out to be
             # the newest of its message, so every message leaves its outcome.
             keyed = found.select(*M.MESSAGE_KEY, "labelled", "internal_date", "raw", "is_transaction").join(
                 M.transaction_rows(found, as_of_col), M.MESSAGE_KEY, "left"
             )
             keyed.write.mode("overwrite").parquet(batch_path(f"{work_dir}/extracted", batch_id))
-            records.select(record_json(records, TRANSACTION_COLUMNS).alias("value")).write.mode("overwrite").text(
-                batch_path(f"{work_dir}/transactions", batch_id)
-            )
+            # What holds now for the messages of this batch, against what held before it.
+            touched = found.select(*M.MESSAGE_KEY)
+            written = _batches(spark, f"{work_dir}/extracted").join(touched, M.MESSAGE_KEY, "left_semi")
+            now = _holding(written.where(F.col("batch_id") <= batch_id))
+            before = _holding(written.where(F.col("batch_id") < batch_id))
+            for rows, topic in ((now.exceptAll(before), "transactions"), (before.exceptAll(now), "withdrawals")):
+                rows.select(record_json(rows, TRANSACTION_COLUMNS).alias("value")).write.mode("overwrite").text(
+                    batch_path(f"{work_dir}/{topic}", batch_id)
+                )
             outcomes.where(F.col("reject_reason").isNotNull()).select(
                 *M.MESSAGE_KEY, F.col("reject_reason").alias("reason")
             ).write.mode("overwrite").parquet(batch_path(f"{work_dir}/quarantine", batch_id))
@@ -98,6 +108,11 @@ def ingested_records(spark: SparkSession, work_dir: str) -> DataFrame:
     written = _batches(spark, f"{work_dir}/extracted")
     if written is None:
         return spark.createDataFrame([], ", ".join(f"{c} STRING" for c in TRANSACTION_COLUMNS))
+    return _holding(written)
+
+
+def _holding(written: DataFrame) -> DataFrame:
+    """The record that holds for each message among the outcomes written for its copies."""
     best = F.max_by(F.struct("is_transaction", *TRANSACTION_COLUMNS), F.struct("internal_date", "raw")).alias("_r")
     latest = written.groupBy(*M.MESSAGE_KEY).agg(best, F.max("labelled").alias("_labelled"))
     return latest.where("_labelled and _r.is_transaction").select(
@@ -160,11 +175,11 @@ def ledger_stream(
 ) -> DataFrame:
     """Drain classified records into the ledger; return the ledger after the last batch.
 
-    Batch N writes its changes to ``changes/batch_id=N`` and its review requests to
-    ``outbox/batch_id=N``.  For the requests it treats as known the stored ledger's ids
-    and the ids of batches below N only, so a retried batch never takes its own rows for
-    duplicates.  The ledger is the stored table with all changes applied in the order of
-    ``seq``, whatever the order in which they arrived.
+    Batch N writes its changes to ``changes/batch_id=N``, overwriting on a retry, and looks at
+    no other batch.  When everything available is in, the changes are applied to the stored
+    ledger in the order of ``seq``, whatever the order in which they arrived, and a review is
+    requested for every email record that this inserts and that has no request yet.  A run
+    that breaks off before asks at its next start.
     """
     use_utc(spark)
     ledger = ledger.select(*LEDGER_COLUMNS)
@@ -176,19 +191,17 @@ def ledger_stream(
             "overwrite"
         ).parquet(batch_path(f"{work_dir}/quarantine", batch_id))
         changes = rows.where(F.col("reject_reason").isNull()).drop("reject_reason", "amount_text", "topic")
-        earlier = _batches(spark, changes_dir)
-        known = ledger.select("id")
-        if earlier is not None:
-            known = known.unionByName(earlier.where(F.col("batch_id") < batch_id).select("id"))
-        # Only ids this batch touches matter; the batch's id set is the small
-        # side of the semi-join, so history is scanned but never shuffled.
-        known = known.join(changes.select("id").distinct(), "id", "left_semi")
-        outcomes = merge.classify_changes(known, changes, merge.mode_by_source())
         changes.write.mode("overwrite").parquet(batch_path(changes_dir, batch_id))
-        R.review_requests(outcomes).write.mode("overwrite").parquet(batch_path(f"{work_dir}/outbox", batch_id))
 
     stream = file_stream(spark, feed_path, max_files_per_trigger)
     run_until_drained(stream, handle, f"{work_dir}/checkpoint", "ledger")
+    changes = _batches(spark, changes_dir)
+    if changes is not None:
+        requests = R.review_requests(merge.classify_changes(ledger, changes, merge.mode_by_source()))
+        asked = review_outbox(spark, work_dir)
+        if asked is not None:
+            requests = requests.join(asked.select("record_id"), "record_id", "left_anti").select(*requests.columns)
+        requests.write.mode("append").parquet(f"{work_dir}/outbox")
     return current_ledger(spark, ledger, work_dir)
 
 
@@ -202,7 +215,8 @@ def current_ledger(spark: SparkSession, ledger: DataFrame, work_dir: str) -> Dat
 
 def review_outbox(spark: SparkSession, work_dir: str) -> DataFrame | None:
     """Every review request the ledger stream has written."""
-    return _batches(spark, f"{work_dir}/outbox")
+    outbox = f"{work_dir}/outbox"
+    return spark.read.parquet(outbox) if path_exists(spark, f"{outbox}/_SUCCESS") else None
 
 
 # ---------------------------------------------------------------- feedback

@@ -1,6 +1,7 @@
 """Large values, many tokens, nested keys, and streams whose input arrives out of order."""
 
 import base64
+import json
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from billfold.operators import messages as M
 from billfold.operators import model as MD
 from billfold.sources import feed as FD
 from billfold.sources.notifications import decode_push_notifications
+from billfold.sources.sinks import record_json
 from billfold.streaming import jobs
 
 FEED = "seq BIGINT, topic STRING, value STRING"
@@ -69,4 +71,29 @@ def test_ingest_stream_lets_a_later_copy_replace_a_record(spark, scratch):
                               ).coalesce(1).write.mode("append").parquet(f"{scratch}/mail")
     got = jobs.ingest_mail_stream(spark, f"{scratch}/mail", f"{scratch}/work", max_files_per_trigger=1)
     assert [(r.message_id, r.amount) for r in got.collect()] == [("labelled", 5.0)]
-    assert M.MESSAGE_KEY == ["mailbox_id", "message_id"]
+    sent, withdrawn = (
+        {r.value for r in spark.read.text(f"{scratch}/work/{topic}").collect()} for topic in ("transactions", "withdrawals")
+    )
+    assert {json.loads(value)["message_id"] for value in withdrawn} == {"replaced"}
+    assert sent - withdrawn == {r.value for r in got.select(record_json(got, jobs.TRANSACTION_COLUMNS).alias("value")).collect()}
+
+
+def test_reviews_are_requested_by_position_not_arrival(spark, scratch):
+    landing, work = f"{scratch}/feed", f"{scratch}/work"
+
+    def arrive(seq, id, source):
+        row = [(seq, "classified_transactions", json.dumps({"id": id, "pipeline_source": source}))]
+        spark.createDataFrame(row, FEED).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        jobs.ledger_stream(spark, landing, merge.empty_ledger(spark), work, max_files_per_trigger=1)
+        return sorted(r.record_id for r in jobs.review_outbox(spark, work).collect())
+
+    arrive(10, "typed first", "parse_email")
+    arrive(5, "typed first", "log_transaction_form_submission")
+    arrive(7, "from mail", "parse_email")
+    arrive(8, "from mail", "parse_email")
+    assert run() == ["from mail"]
+    arrive(20, "from mail", "parse_email")
+    arrive(21, "later", "parse_email")
+    assert run() == ["from mail", "later"]
