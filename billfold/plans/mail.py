@@ -19,6 +19,7 @@ from billfold.operators import mailbox as MB
 from billfold.operators import merge
 from billfold.operators import messages as M
 from billfold.operators.formats import WITH_FORWARDED, read_formats
+from billfold.sources.mail_files import ARCHIVE_FILE, MESSAGE_FILE, read_mailbox_archives, read_message_files
 from billfold.sources.sinks import record_json, write_table, write_topic
 from billfold.sources.tables import read_table
 
@@ -75,6 +76,28 @@ def extract_transactions(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return M.extract_transactions(_mail(spark, tables_dir, MAIL_COLUMNS), _as_of(as_of))
 
 
+def import_mail_files(
+    spark: SparkSession, message_folder: str, archive_folder: str, message_name: str = MESSAGE_FILE, archive_name: str = ARCHIVE_FILE
+) -> DataFrame:
+    """Decoded messages of exported files: single messages (``eml``) and whole mailboxes (``mbox``).
+
+    Line breaks at the end of a body are left out, since files add their own.
+    """
+    use_utc(spark)
+    sets = [
+        ("eml", read_message_files(spark, message_folder, message_name)),
+        ("mbox", read_mailbox_archives(spark, archive_folder, archive_name)),
+    ]
+    first, second = (
+        M.decode_messages(rows).select(
+            F.lit(source).alias("source"), *M.MESSAGE_KEY, "subject", "content_type",
+            F.regexp_replace("body", r"[\r\n]+\z", "").alias("body"),
+        )
+        for source, rows in sets
+    )
+    return first.unionByName(second)
+
+
 def extract_by_alert_formats(
     spark: SparkSession,
     tables_dir: str,
