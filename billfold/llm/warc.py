@@ -25,6 +25,8 @@ from billfold.llm.components import saved
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
 READ_BYTES = 1 << 20
+# Tasks to read in; beyond this number of ranges each task takes several.
+MOST_TASKS = 100_000
 
 
 def payload_digest(payload: bytes) -> str:
@@ -99,6 +101,12 @@ def _headers(block: bytes) -> dict[str, str]:
     }
 
 
+def _length(headers: dict[str, str], otherwise: int) -> int:
+    """The stated content length; ``otherwise`` where there is none or it is no number."""
+    stated = headers.get("content-length", "")
+    return int(stated) if stated.isascii() and stated.isdigit() else otherwise
+
+
 def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """(offset, content) of every record that starts in bytes ``start`` to ``end`` of a file."""
     size, at, held, base = file.size(), start, b"", start
@@ -148,11 +156,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for offset, content in records_in(file, start, end):
                     head, _, body = content.partition(b"\r\n\r\n")
                     warc = _headers(head)
-                    http, _, payload = body[: int(warc["content-length"])].partition(b"\r\n\r\n")
+                    http, _, payload = body[: _length(warc, len(body))].partition(b"\r\n\r\n")
                     rows.append(
                         (path, offset, warc.get("warc-type"), warc.get("warc-record-id"), warc.get("warc-target-uri"),
                          warc.get("warc-refers-to"), warc.get("warc-payload-digest"),
-                         int(_headers(http).get("content-length", len(payload))), payload)
+                         _length(_headers(http), len(payload)), payload)
                     )
                     held += len(payload)
                     if held > 4 << 20:
@@ -183,14 +191,14 @@ def read_archives(archives: DataFrame, *, range_bytes: int = RANGE_BYTES) -> Dat
     no record are passed over; empty archives give no rows.
     """
     bound_batches(archives.sparkSession)
-    ranges = archives.where("size > 0").select(
+    archives = archives.where("size > 0")
+    count = archives.agg(F.sum(F.ceil(F.col("size") / range_bytes))).first()[0] or 1
+    ranges = archives.select(
         "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes))).alias("start")
     )
-    return (
-        ranges.select("path", "start", (F.col("start") + range_bytes).alias("end"))
-        .repartition("path", "start")
-        .mapInArrow(_read, RECORDS)
-    )
+    # The rows are tiny, so their number of tasks is given; by size they would all be merged into one.
+    dealt = ranges.select("path", "start", (F.col("start") + range_bytes).alias("end")).repartition(min(int(count), MOST_TASKS))
+    return dealt.mapInArrow(_read, RECORDS)
 
 
 def archive_folder(spark: SparkSession) -> str:

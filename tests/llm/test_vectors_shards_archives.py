@@ -1,6 +1,7 @@
 """Vectors, shards and archives on small made-up rows, odd ones included."""
 
 import base64
+import gzip
 import hashlib
 import tempfile
 
@@ -84,3 +85,16 @@ def test_archives_give_back_every_page(spark, range_bytes):
         assert got[i].digest == "sha1:" + base64.b32encode(hashlib.sha1(raw).digest()).decode()
     assert len(got) == len(html)
     assert read_archives(found.where(F.lit(False))).count() == 0
+
+
+def test_ranges_are_read_in_tasks_of_their_own_and_foreign_records_do_no_harm(spark):
+    folder = tempfile.mkdtemp(prefix="billfold-archives-")
+    # Made-up records of another writer: no length, a length that is no number, and no HTTP part.
+    heads = [b"WARC/1.0\r\nWARC-Type: metadata", b"WARC/1.0\r\nContent-Length: many", b"WARC/1.1\r\nContent-Length: 4"]
+    content = b"".join(gzip.compress(head + b"\r\n\r\nbody" + bytes(400)) for head in heads)
+    with open(f"{folder}/foreign.warc.gz", "wb") as file:
+        file.write(content)
+    archives = spark.createDataFrame([(f"file://{folder}/foreign.warc.gz", len(content))], "path string, size long")
+    found = read_archives(archives, range_bytes=40)
+    assert found.rdd.getNumPartitions() == -(-len(content) // 40)
+    assert sorted((r.record_type or "", r.offset == 0) for r in found.collect()) == [("", False), ("", False), ("metadata", True)]
