@@ -93,10 +93,26 @@ def route_alerts(messages: DataFrame) -> DataFrame:
     return decoded(winning_copies(messages), kinds=()).select(*MESSAGE_KEY, "kind")
 
 
+def winning_headers(messages: DataFrame) -> DataFrame:
+    """``headers`` of every message's winning copy, without shuffling the raw texts.
+
+    Most copies of a message have the same raw text, or another date, so the newest is
+    known by its date and a hash of the text.  Only where the newest copies differ are the
+    texts themselves compared.
+    """
+    text = F.xxhash64("raw")
+    newest = messages.groupBy(*MESSAGE_KEY).agg(
+        F.max(F.struct("internal_date", text.alias("text"), F.col("payload.headers").alias("headers"))).alias("most"),
+        F.max(F.struct("internal_date", F.bitwise_not(text).alias("text"))).alias("least"),
+    )
+    alike = F.col("most.text") == F.bitwise_not(F.col("least.text"))
+    differing = winning_copies(messages.join(newest.where(~alike).select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi"))
+    return newest.where(alike).select(*MESSAGE_KEY, "most.headers").unionByName(differing.select(*MESSAGE_KEY, "headers"))
+
+
 def received_times(messages: DataFrame) -> DataFrame:
     """Receipt time of every distinct message from its first Received header."""
-    winners = winning_copies(messages)
-    return winners.select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
+    return winning_headers(messages).select(*MESSAGE_KEY, first_received_at(F.col("headers")).alias("received_at"))
 
 
 def _alerts_of(messages: DataFrame, alert: AlertFormat, fields: list[str], **more: Column) -> DataFrame:

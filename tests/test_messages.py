@@ -71,3 +71,16 @@ def test_base64_is_read_leniently(spark):
              "YWJj!!": b"abc", "": b"", "YWJjZA===": b"abcd", "-_-_": b"\xfb\xff\xbf"}
     df = spark.createDataFrame([(c,) for c in cases], "t STRING").select("t", base64_bytes(F.col("t")).alias("b"))
     assert {r.t: None if r.b is None else bytes(r.b) for r in df.collect()} == cases
+
+
+def test_headers_come_from_the_winning_copy(spark):
+    # Made-up copies: same text twice, a newer date, and two texts of one date.
+    copies = [("same", 1, "text", "a"), ("same", 1, "text", "a"), ("newer", 1, "z", "old"), ("newer", 2, "a", "new"),
+              *[("differ", 5, text, text) for text in ("m", "z", "b")], ("differ", 4, "zz", "earlier")]
+    df = spark.createDataFrame(
+        [("box", m, date, raw, ([("X", header)],)) for m, date, raw, header in copies],
+        "mailbox_id string, message_id string, internal_date bigint, raw string, payload struct<headers:array<struct<name:string,value:string>>>",
+    )
+    found = M.winning_headers(df)
+    assert {r.message_id: r.headers[0].value for r in found.collect()} == {"same": "a", "newer": "new", "differ": "z"}
+    assert found.count() == 3 and M.winning_headers(df.limit(0)).count() == 0
