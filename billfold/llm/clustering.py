@@ -95,9 +95,9 @@ def _summed(centroids: np.ndarray, axes: np.ndarray) -> Callable[[Iterator[pa.Re
             np.add.at(sums, cluster, whole)
             members += np.bincount(cluster, minlength=len(centroids))
         some = np.flatnonzero(members)
+        totals = [[int(members[i]), *sums[i].tolist()] for i in some]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(some, pa.int32()), pa.array([[int(members[i]), *sums[i].tolist()] for i in some], pa.list_(pa.int64()))],
-            ["cluster", "sums"],
+            [pa.array(some, pa.int32()), pa.array(totals, pa.list_(pa.int64()))], ["cluster", "sums"]
         )
 
     return add

@@ -91,12 +91,14 @@ def _run_height(run: int, leaves: int, run_height: int) -> int:
 def _build(run_height: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            runs, members = batch.column("run").to_pylist(), batch.column("members").to_pylist()
             logs = [
-                completion_log([m["digest"] for m in members], _run_height(run, len(members), run_height))
-                for run, members in zip(batch.column("run").to_pylist(), batch.column("members").to_pylist(), strict=True)
+                completion_log([m["digest"] for m in own], _run_height(run, len(own), run_height))
+                for run, own in zip(runs, members, strict=True)
             ]
+            joined, roots = ["".join(log) for log in logs], [log[-1] for log in logs]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(["".join(log) for log in logs], pa.string()), pa.array([log[-1] for log in logs], pa.string())],
+                [*batch.columns, pa.array(joined, pa.string()), pa.array(roots, pa.string())],
                 ["tree", "run", "members", "log", "root"],
             )
 
@@ -126,13 +128,20 @@ def _prove(run_height: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 members, above = batch.column("members")[i].values, batch.column("above")[i].as_py() or []
                 n = len(members)
                 beside, there, first = siblings(log, n, _run_height(run, n, run_height))
-                beside = np.hstack([beside, np.tile(np.array([s["sibling"] or "" for s in above], f"S{HEX}"), (n, 1))])
-                there = np.hstack([there, np.tile(np.array([s["sibling"] is not None for s in above], bool), (n, 1))])
-                first = np.hstack([first, np.tile(np.array([bool(s["first"]) for s in above], bool), (n, 1))])
+                # The steps above the run's root are the same for all its leaves.
+                upper = [
+                    np.array([s["sibling"] or "" for s in above], f"S{HEX}"),
+                    np.array([s["sibling"] is not None for s in above], bool),
+                    np.array([bool(s["first"]) for s in above], bool),
+                ]
+                beside, there, first = (
+                    np.hstack([own, np.tile(shared, (n, 1))])
+                    for own, shared in zip((beside, there, first), upper, strict=True)
+                )
                 missing, steps = ~there.ravel(), beside.shape[1]
+                digests = pa.array(beside.ravel().astype(str), pa.string(), mask=missing)
                 step = pa.StructArray.from_arrays(
-                    [pa.array(beside.ravel().astype(str), pa.string(), mask=missing), pa.array(first.ravel(), mask=missing)],
-                    ["sibling", "first"],
+                    [digests, pa.array(first.ravel(), mask=missing)], ["sibling", "first"]
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -169,7 +178,8 @@ def prove_leaves(leaves: DataFrame, run_height: int = RUN_HEIGHT) -> DataFrame:
         tiers.append((built, kind))
         if not built.agg(F.max("run")).first()[0]:
             break
-        level = built.select("tree", F.col("run").alias("position"), F.struct(F.col("root").alias("digest")).alias("member"))
+        root = F.struct(F.col("root").alias("digest")).alias("member")
+        level = built.select("tree", F.col("run").alias("position"), root)
         # A tree whose only run is complete needs no further tier; more tiers would hash its root again.
         several = built.where("run > 0").select("tree").distinct()
         level = level.join(several, level["tree"].eqNullSafe(several["tree"]), "left_semi")
@@ -180,7 +190,8 @@ def prove_leaves(leaves: DataFrame, run_height: int = RUN_HEIGHT) -> DataFrame:
             placed = built.withColumns({"above": F.lit(None).cast(STEPS), "whole": F.col("root")})
         else:
             upper = above.select(
-                F.col("tree").alias("_tree"), F.col("position").alias("_run"), F.col("steps").alias("above"), F.col("root").alias("_root")
+                F.col("tree").alias("_tree"), F.col("position").alias("_run"),
+                F.col("steps").alias("above"), F.col("root").alias("_root"),
             )
             here = built["tree"].eqNullSafe(upper["_tree"]) & (built["run"] == upper["_run"])
             placed = built.join(upper, here, "left").withColumn("whole", F.coalesce("_root", "root"))
@@ -209,7 +220,8 @@ def dataset_manifest(
     """
     carry = carry or [order_col]
     rows = records.select(
-        F.col(group_col).alias("tree"), F.col(order_col).alias("order"), digest.alias("digest"), F.struct(*carry).alias("carried")
+        F.col(group_col).alias("tree"), F.col(order_col).alias("order"),
+        digest.alias("digest"), F.struct(*carry).alias("carried"),
     )
     placed = with_global_index(rows, [F.col("tree"), F.col("order"), F.col("digest")], "index")
     starts = placed.groupBy(F.col("tree").alias("group")).agg(F.min("index").alias("start"))
@@ -219,21 +231,22 @@ def dataset_manifest(
     proven = saved(prove_leaves(leaves))
     subroots = proven.where("position = 0").select(F.col("tree").alias("group"), "root")
     ordered = with_global_index(subroots, [F.col("group")], "index")
-    top = prove_leaves(
-        ordered.select(F.lit(0).alias("tree"), F.col("index").alias("position"), F.struct(F.col("root").alias("digest"), "group").alias("member"))
-    ).select(F.col("member.group").alias("group"), F.col("steps").alias("last"), F.col("root").alias("whole"))
+    member = F.struct(F.col("root").alias("digest"), "group").alias("member")
+    top = prove_leaves(ordered.select(F.lit(0).alias("tree"), F.col("index").alias("position"), member)).select(
+        F.col("member.group").alias("group"), F.col("steps").alias("last"), F.col("root").alias("whole")
+    )
     return _with_group(proven, saved(top)).select(
-        "member.carried.*", F.col("member.digest").alias("leaf"), F.col("root").alias("subroot"), F.col("whole").alias("root"),
+        "member.carried.*", F.col("member.digest").alias("leaf"),
+        F.col("root").alias("subroot"), F.col("whole").alias("root"),
         F.concat("steps", "last").alias("steps"),
     )
 
 
 def folded(leaf: Column, steps: Column) -> Column:
     """The root that follows from a leaf and its steps; the leaf is untampered if it is the dataset's."""
-    return F.aggregate(
-        steps,
-        leaf,
-        lambda node, step: F.sha2(
-            F.when(step["first"], F.concat(step["sibling"], node)).otherwise(F.concat(node, F.coalesce(step["sibling"], F.lit("")))), 256
-        ),
-    )
+
+    def climb(node: Column, step: Column) -> Column:
+        behind = F.concat(node, F.coalesce(step["sibling"], F.lit("")))
+        return F.sha2(F.when(step["first"], F.concat(step["sibling"], node)).otherwise(behind), 256)
+
+    return F.aggregate(steps, leaf, climb)

@@ -197,8 +197,8 @@ def read_archives(archives: DataFrame, *, range_bytes: int = RANGE_BYTES) -> Dat
         "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes))).alias("start")
     )
     # The rows are tiny, so their number of tasks is given; by size they would all be merged into one.
-    dealt = ranges.select("path", "start", (F.col("start") + range_bytes).alias("end")).repartition(min(int(count), MOST_TASKS))
-    return dealt.mapInArrow(_read, RECORDS)
+    ranges = ranges.select("path", "start", (F.col("start") + range_bytes).alias("end"))
+    return ranges.repartition(min(int(count), MOST_TASKS)).mapInArrow(_read, RECORDS)
 
 
 def archive_folder(spark: SparkSession) -> str:
