@@ -31,7 +31,9 @@ def lost_transactions(mail_ids: DataFrame, topic_records: DataFrame, ledger: Dat
     )
     furthest = seen.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct("stage", "seq")).alias("last"))
     return furthest.where(F.col("last.stage") <= len(STAGES)).select(
-        "id", F.element_at(F.array(*map(F.lit, STAGES)), F.col("last.stage")).alias("last_stage"), F.col("last.seq").alias("last_seq")
+        "id",
+        F.element_at(F.array(*map(F.lit, STAGES)), F.col("last.stage")).alias("last_stage"),
+        F.col("last.seq").alias("last_seq"),
     )
 
 

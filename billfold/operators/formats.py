@@ -138,7 +138,12 @@ def format_of(subject: Column, formats: Sequence[AlertFormat]) -> Column:
     return F.coalesce(*names, F.lit("other"))
 
 
-def by_format(name: Column, formats: Sequence[AlertFormat], value: Callable[[AlertFormat], object], column: Callable[..., Column]) -> Column:
+def by_format(
+    name: Column,
+    formats: Sequence[AlertFormat],
+    value: Callable[[AlertFormat], object],
+    column: Callable[..., Column],
+) -> Column:
     """``column(value(format))`` for the format named; formats of equal value share one expression."""
     alike: dict[str, tuple[object, list[str]]] = {}
     for f in formats:
@@ -150,7 +155,9 @@ def by_format(name: Column, formats: Sequence[AlertFormat], value: Callable[[Ale
     return F.lit(None).cast("string") if chosen is None else chosen
 
 
-def extracted_fields(name: Column, body: Column, received_at: Column, formats: Sequence[AlertFormat]) -> dict[str, Column]:
+def extracted_fields(
+    name: Column, body: Column, received_at: Column, formats: Sequence[AlertFormat]
+) -> dict[str, Column]:
     """``amount_text``, ``transaction_date`` and ``description`` of a body by its format."""
     prefixed = by_format(
         name, formats, lambda f: (f.description, f.description_prefix or ""),

@@ -77,7 +77,11 @@ def extract_transactions(spark: SparkSession, tables_dir: str, as_of: str = DEFA
 
 
 def import_mail_files(
-    spark: SparkSession, message_folder: str, archive_folder: str, message_name: str = MESSAGE_FILE, archive_name: str = ARCHIVE_FILE
+    spark: SparkSession,
+    message_folder: str,
+    archive_folder: str,
+    message_name: str = MESSAGE_FILE,
+    archive_name: str = ARCHIVE_FILE,
 ) -> DataFrame:
     """Decoded messages of exported files: single messages (``eml``) and whole mailboxes (``mbox``).
 

@@ -43,6 +43,7 @@ STATEMENTS = {
     "monthly_category_spend": "monthly_spend_by_category.sql",
     "review_requests": "review_requests_for_new_email_records.sql",
     "decode_push_notifications": "push_envelope_status.sql",
+    "double_logged_transactions": "mail_matches_of_manual_entries.sql",
     "read_transaction_feed": "topic_records_as_change_rows.sql",
 }
 
