@@ -13,6 +13,8 @@ mailbox (latest message, newest history id) combine partially on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,66 @@ def added_messages(history: DataFrame, history_cursors: DataFrame, label: str =
     )
 
 
+def history_changes(history: DataFrame) -> DataFrame:
+    """Every change to a message in the change logs, with the labels it leaves the message.
+
+    ``step`` orders the changes of one entry: additions (0), removed labels (1), deletions (2).
+    Changes without a message id or an integer entry id are skipped.
+    """
+
+    def changes(name: str, step: int, labels: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            F.col(f"e.{name}"),
+            lambda c: F.struct(
+                F.lit(step).alias("step"), c["message"]["id"].alias("message_id"), labels(c).alias("labels")
+            ),
+        )
+
+    none = F.array().cast("array<string>")
+    held = lambda c: F.coalesce(c["message"]["labelIds"], none)
+    all_changes = F.flatten(F.array_compact(F.array(
+        changes("messagesAdded", 0, held),
+        changes("labelsRemoved", 1, lambda c: F.array_except(held(c), F.coalesce(c["labelIds"], none))),
+        changes("messagesDeleted", 2, lambda c: none),
+    )))
+    return (
+        history_entries(history)
+        .where(F.col("entry_id").isNotNull())
+        .select("mailbox_id", "entry_id", F.explode(all_changes).alias("c"))
+        .where(F.col("c.message_id").isNotNull())
+        .select(
+            "mailbox_id", "c.message_id", "entry_id", "c.step",
+            F.array_sort(F.array_distinct(F.array_compact("c.labels"))).alias("labels"),
+        )
+    )
+
+
+def synced_messages(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """What each mailbox holds today: ``label_ids`` per message, and whether it was ``exported``.
+
+    The last change of a message decides: the greatest entry id, then the later step.  Changes
+    that tie leave only the labels that all of them leave.  A message without changes has the
+    labels of all its exported copies together; a deleted one is left out.
+    """
+    copies = messages.select(
+        *MESSAGE_KEY, F.lit(None).cast("bigint").alias("entry_id"), F.lit(-1).alias("step"),
+        F.array_sort(F.array_distinct(F.array_compact(F.coalesce("label_ids", F.array().cast("array<string>"))))).alias("labels"),
+    )
+    # The distinct outcomes of one entry for one message are few: they come from a single log entry.
+    at = copies.unionByName(history_changes(history)).groupBy(*MESSAGE_KEY, "entry_id", "step").agg(
+        F.collect_set("labels").alias("left")
+    )
+    last = at.groupBy(*MESSAGE_KEY).agg(
+        F.max_by(F.struct("step", "left"), F.struct("entry_id", "step")).alias("_last"),
+        F.max(F.col("step") == -1).alias("exported"),
+    )
+    left = F.col("_last.left")
+    labels = F.when(F.col("_last.step") == -1, F.array_distinct(F.flatten(left))).otherwise(
+        F.reduce(left, F.get(left, 0), F.array_intersect)
+    )
+    return last.where("_last.step < 2").select(*MESSAGE_KEY, F.array_sort(labels).alias("label_ids"), "exported")
+
+
 def history_cursor_rows(history: DataFrame, history_cursors: DataFrame, as_of: Column) -> DataFrame:
     """A new history cursor per mailbox whose change log moved past its stored cursor."""
     newest = history.groupBy("mailbox_id").agg(F.max(F.col("historyId").try_cast("bigint")).alias("newest"))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.config import CATEGORIES, shared_dir
+from billfold.config import CATEGORIES, SOURCE_EMAIL, shared_dir
 from billfold.functions.text import _ASCII_PUNCTUATION, normalise_tokens
 
 N_CLASSES = len(CATEGORIES)
@@ -236,6 +236,25 @@ def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
+def with_new_guesses(ledger: DataFrame, model: PipelineModel) -> DataFrame:
+    """The ledger with ``category_ml`` from ``model`` and every category that no user chose set to it.
+
+    ``old_category`` keeps the stored category, ``user_chosen`` says whether it stays.  A null
+    description is scored as empty text.
+    """
+    old = F.col("category")
+    guessed = (F.col("pipeline_source") == SOURCE_EMAIL) & (old == F.col("category_ml"))
+    chosen = F.coalesce(old != "", F.lit(False)) & ~F.coalesce(guessed, F.lit(False))
+    rows = ledger.withColumns({"old_category": old, "user_chosen": chosen, "_stored": F.col("description")})
+    out = scored(model, rows.withColumn("description", F.coalesce("description", F.lit(""))))
+    guess = category_name(F.col("predicted"))
+    return out.select(
+        *[c for c in ledger.columns if c not in ("description", "category_ml", "category")],
+        F.col("_stored").alias("description"), "old_category", "user_chosen", guess.alias("category_ml"),
+        F.when(F.col("user_chosen"), F.col("old_category")).otherwise(guess).alias("category"),
+    )
+
+
 def evaluate(scored_df: DataFrame) -> DataFrame:
     """Rows, accuracy and mean cross-entropy of scored labelled rows."""
     p_true = F.get(F.col("probs"), F.col("label").cast("int"))

@@ -231,6 +231,15 @@ def added_messages(spark: SparkSession, tables_dir: str, label: str = BANK_LABEL
     return MB.added_messages(history, read_table(spark, tables_dir, "history_cursors"), label)
 
 
+def sync_mailbox_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported mail brought up to date with the change logs, so that label scans see today's mailbox.
+
+    Messages that only the change logs name are not ``exported``: they are still to be fetched.
+    """
+    messages = _mail(spark, tables_dir, ["mailbox_id", "message_id", "label_ids"])
+    return MB.synced_messages(messages, read_table(spark, tables_dir, "mail_history", ["mailbox_id", "history"]))
+
+
 def attach_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full exported message for each id the change log lists."""
     listed = added_messages(spark, tables_dir).select(*M.MESSAGE_KEY).distinct()

@@ -14,7 +14,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.config import CATEGORIES, SOURCE_CORRECTION, list_names, path_exists, run_dir, shared_dir, use_utc
+from billfold.config import (
+    CATEGORIES,
+    LEDGER_COLUMNS,
+    SOURCE_CORRECTION,
+    list_names,
+    path_exists,
+    run_dir,
+    shared_dir,
+    use_utc,
+)
 from billfold.functions.text import normalise_tokens
 from billfold.operators import model as MD
 from billfold.operators import review as R
@@ -124,6 +133,34 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.scored(model, ledger).select("id", MD.category_name(F.col("predicted")).alias("category_ml"))
 
 
+def recategorise_ledger(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, version: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Replace an old model's guesses throughout the ledger; categories that a user chose stay.
+
+    A category is a guess if it is missing, or if mail brought the record and it still equals
+    what the model said then.  The model is ``version`` under ``model_dir``, or the newest
+    there; without ``model_dir`` one is fit on the labelled descriptions and published under
+    ``out_dir``.  The ledger with its new guesses and the version used are written to
+    ``out_dir``; running again on that ledger with the same model changes no category.
+    """
+    use_utc(spark)
+    out_dir = out_dir or run_dir(spark, "recategorise")
+    if model_dir is None:
+        model_dir = f"{out_dir}/models"
+        version = publish_model(MD.fit_text_model(_labelled(spark, tables_dir)), model_dir)
+    version = version or latest_model_version(model_dir)
+    if version is None:
+        raise ValueError(f"no complete model version under {model_dir}")
+    ledger = read_table(spark, tables_dir, "ledger").select(*LEDGER_COLUMNS)
+    rows = MD.with_new_guesses(ledger, PipelineModel.load(f"{model_dir.rstrip('/')}/{version}"))
+    rows = write_table(rows, f"{out_dir}/decisions")
+    write_table(rows.select(*LEDGER_COLUMNS), f"{out_dir}/ledger")
+    write_table(spark.createDataFrame([(version,)], "model_version STRING"), f"{out_dir}/model_version")
+    return rows.select("id", "old_category", "user_chosen", "category_ml", "category")
+
+
 def publish_model(model: PipelineModel, model_dir: str) -> str:
     """Save ``model`` as a new version under ``model_dir`` and mark it complete last."""
     version = save_model(model, model_dir)

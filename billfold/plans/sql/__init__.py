@@ -44,6 +44,7 @@ STATEMENTS = {
     "review_requests": "review_requests_for_new_email_records.sql",
     "decode_push_notifications": "push_envelope_status.sql",
     "double_logged_transactions": "mail_matches_of_manual_entries.sql",
+    "sync_mailbox_copy": "messages_after_change_logs.sql",
     "read_transaction_feed": "topic_records_as_change_rows.sql",
 }
 
