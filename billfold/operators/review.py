@@ -210,18 +210,21 @@ def record_id_of(prompt: Column) -> Column:
     return F.regexp_extract(record, r'(?s)Record ID: "(.*?)"', 1)
 
 
+def review_records(forms: DataFrame) -> DataFrame:
+    """Every review form with the record id from its prompt, null if the prompt names none."""
+    review_forms = forms.where((F.col("mime_type") == FORM_MIME_TYPE) & F.col("prompt").isNotNull())
+    return review_forms.select("form_id", record_id_of(F.col("prompt")).alias("record_id"))
+
+
+def review_answer(answers: Column) -> Column:
+    """The category given in a response to a review form, which asks only for that."""
+    return F.get(F.get(F.map_values(answers), 0)["textAnswers"]["answers"], 0)["value"]
+
+
 def resolve_corrections(forms: DataFrame, responses: DataFrame) -> DataFrame:
     """Each answered review form's latest answer with the record id from its prompt."""
-    review_forms = forms.where((F.col("mime_type") == FORM_MIME_TYPE) & F.col("prompt").isNotNull())
-    latest = latest_responses(responses)
-    joined = review_forms.select("form_id", "prompt").join(latest, "form_id")
-    answer = F.get(F.get(F.map_values("answers"), 0)["textAnswers"]["answers"], 0)["value"]
-    return joined.select(
-        "form_id",
-        record_id_of(F.col("prompt")).alias("record_id"),
-        "response_id",
-        "lastSubmittedTime",
-        answer.alias("category"),
+    return review_records(forms).join(latest_responses(responses), "form_id").select(
+        "form_id", "record_id", "response_id", "lastSubmittedTime", review_answer(F.col("answers")).alias("category")
     )
 
 

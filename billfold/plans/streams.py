@@ -12,7 +12,7 @@ from billfold.config import DEFAULT_AS_OF, run_dir, use_utc
 from billfold.operators import model as MD
 from billfold.plans.model import _labelled, publish_model
 from billfold.sources.tables import read_table, table_path
-from billfold.streaming import jobs
+from billfold.streaming import dashboard, jobs
 
 
 def ingest_mail_stream(
@@ -49,3 +49,11 @@ def feedback_stream(
     questions = read_table(spark, tables_dir, "form_questions")
     forms = read_table(spark, tables_dir, "review_forms")
     return jobs.feedback_stream(spark, table_path(tables_dir, "form_responses"), questions, forms, work_dir, as_of)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Spending per day and category, and how often users kept the model's guess, as records and answers arrive."""
+    use_utc(spark)
+    work_dir = work_dir or run_dir(spark, "live-dashboard")
+    ledger, feed, responses = (table_path(tables_dir, t) for t in ("ledger", "transaction_feed", "form_responses"))
+    return dashboard.live_dashboard(spark, ledger, feed, responses, read_table(spark, tables_dir, "review_forms"), work_dir)

@@ -35,10 +35,11 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def run_until_drained(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+def run_until_drained(stream: DataFrame, handler, checkpoint: str, name: str, mode: str = "append") -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
