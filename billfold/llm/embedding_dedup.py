@@ -1,7 +1,7 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Every tree splits the vectors of a label again and again at the middle of a random
-direction; vectors close to a split go to both sides.  Vectors that share a leaf of any
+Every tree splits the vectors of a label again and again, each part at the middle of a
+random direction of its own; vectors close to a split go to both sides.  Vectors that share a leaf of any
 tree are compared exactly, and what links is joined into components.
 """
 
@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.arrays import U64, bound_batches, mix, signed
+from billfold.llm.arrays import bound_batches, mix, signed
 from billfold.llm.components import connected_components, in_block_pairs, saved
 
 LEAF = 1000
-SPILL = 0.15  # share of the spread of projections that counts as close to a split
-SAMPLE = 5000  # vectors that place the splits
+SPILL = 0.5  # share of the typical distance of linked vectors that counts as close to a split
+SAMPLE = 5000  # vectors of a node that place the splits of the next LEVELS levels under it
+LEVELS = 4
+TURNS = 8  # directions tried for a split
+MOST = 0.8  # largest share of a node that one side of a split may take
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,41 +46,113 @@ def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _directions(tree: int, size: int, levels: int) -> np.ndarray:
-    found = np.random.default_rng([tree, size]).normal(size=(levels, size))
-    return (found / np.linalg.norm(found, axis=1, keepdims=True)).T
+def _direction(node: int, turn: int, size: int) -> np.ndarray:
+    """The ``turn``-th random direction of a node."""
+    found = np.random.default_rng([node % 2**64, turn]).normal(size=size)
+    return found / np.linalg.norm(found)
 
 
-def _leaves(trees: int, splits: dict[int, tuple[np.ndarray, np.ndarray]]) -> Callable:
-    """Rows (id, label hash, levels, size, vector) to one row per leaf that holds the vector.
+def _sides(vectors: np.ndarray, node: int, turn: int, middle: float, least: float) -> list[tuple[int, np.ndarray]]:
+    """The two children of a node and which of its vectors each one takes.
 
-    ``splits`` has, by vector length, the middle and the spread along every direction of
-    every tree.
+    Linked vectors lie within some distance of each other; those nearer to the split than
+    half of what that comes to along a random direction go to both sides.
+    """
+    size = vectors.shape[1]
+    at = vectors @ _direction(node, turn, size) - middle
+    close = SPILL * math.sqrt(max(2 - 2 * least, 0) / size)
+    below, above = signed(mix(np.array([node], np.int64).view(np.uint64) + np.array([1, 2], np.uint64))).tolist()
+    return [(below, at <= close), (above, at > -close)]
+
+
+def _grow(least: float) -> Callable[[pa.Table], pa.Table]:
+    """A sample of one node (node, members, vector) to the splits of the next levels under it."""
+
+    def grow(sample: pa.Table) -> pa.Table:
+        root, members = sample.column("node")[0].as_py(), sample.column("members")[0].as_py()
+        vectors = np.stack([np.frombuffer(v) for v in sample.column("vector").to_pylist()])
+        found, open_nodes = [], [(root, np.arange(len(vectors)), 0)]
+        while open_nodes:
+            node, mine, level = open_nodes.pop()
+            if level == LEVELS or len(mine) * members <= LEAF * len(vectors):
+                continue
+            for turn in range(TURNS):
+                middle = float(np.median(vectors[mine] @ _direction(node, turn, vectors.shape[1])))
+                sides = _sides(vectors[mine], node, turn, middle, least)
+                if max(taken.sum() for _, taken in sides) <= MOST * len(mine):
+                    found.append((node, turn, middle))
+                    open_nodes += [(child, mine[taken], level + 1) for child, taken in sides]
+                    break
+        columns = list(zip(*found, strict=True)) or [()] * 3
+        types = [pa.int64(), pa.int32(), pa.float64()]
+        lists = [pa.array([list(c)], pa.list_(t)) for c, t in zip(columns, types, strict=True)]
+        return pa.Table.from_arrays([pa.array([root]), *lists], ["node", "nodes", "turns", "middles"])
+
+    return grow
+
+
+def _part(least: float) -> Callable:
+    """Rows (id, node, nodes, turns, middles, vector) to one row per node that a vector falls to.
+
+    ``final`` tells nodes that no split divides.
     """
 
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, levels, sizes = (batch.column(c).to_numpy() for c in range(4))
-            for size in np.unique(sizes).tolist():
-                mine = np.flatnonzero(sizes == size)
-                vectors = np.stack([np.frombuffer(batch.column(4)[i].as_py()) for i in mine.tolist()])
-                deepest = int(levels[mine].max())
-                for tree in range(trees):
-                    row, code = np.arange(len(mine)), np.full(len(mine), U64(tree + 1))
-                    middle, spread = (x[tree] for x in splits[size])
-                    side = vectors @ _directions(tree, size, len(middle))[:, :deepest] - middle[:deepest]
-                    for level in range(deepest):
-                        live = levels[mine[row]] > level
-                        at = side[row, level]
-                        both = live & (np.abs(at) < SPILL * spread[level])
-                        code = np.where(live, code * U64(2) + (at > 0).astype(np.uint64), code)
-                        row, code = np.append(row, row[both]), np.append(code, code[both] ^ U64(1))
-                    key = mix(code + labels[mine[row]].view(np.uint64) * U64(31) + U64(size))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[mine[row]]), pa.array(signed(key))], ["id", "leaf"]
-                    )
-
-    return leaves
+            ids, roots = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            order = np.argsort(roots, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
+                if not len(rows):
+                    continue
+                root, nodes, turns, middles = (batch.column(c)[int(rows[0])].as_py() for c in range(1, 5))
+                splits = dict(zip(nodes, zip(turns, middles, strict=True), strict=True))
+                vectors = np.stack([np.frombuffer(batch.column(5)[i].as_py()) for i in rows.tolist()])
+                reached = [(root, np.arange(len(rows)))]
+                while reached:
+                    node, mine = reached.pop()
+                    if node in splits and len(mine):
+                        sides = _sides(vectors[mine], node, *splits[node], least)
+                        reached += [(child, mine[taken]) for child, taken in sides]
+                    else:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(ids[rows[mine]]), pa.array(np.full(len(mine), node)),
+                             pa.array(np.full(len(mine), not splits))],
+                            ["id", "node", "final"],
+                        )
+
+    return part
+
+
+def projection_forest(vectors: DataFrame, trees: int, least: float) -> DataFrame:
+    """(id, leaf): the leaves of every tree that a vector falls to.
+
+    ``vectors`` has ``id, label, size, vector``.  Every node has its own random direction and
+    splits at the median of a sample of its own vectors.  Nodes still too large after some
+    levels are split again in the next step, all of them at once.  A node that no direction
+    divides well, because most of its vectors lie close together, stays one large leaf.
+    """
+    root = F.xxhash64("tree", "label", "size").alias("node")
+    rows = vectors.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
+        "id", root, F.lit(False).alias("final")
+    )
+    while True:
+        large = rows.where("not final").groupBy("node").agg(F.count("*").alias("members"))
+        large = saved(large.where(F.col("members") > 2 * LEAF))
+        if large.isEmpty():
+            return rows.select("id", F.col("node").alias("leaf"))
+        drawn = F.pmod(F.xxhash64("id", "node"), F.lit(1 << 30)) < F.lit(SAMPLE << 30) / F.col("members")
+        splits = saved(
+            rows.join(large, "node").where(drawn).join(vectors.select("id", "vector"), "id")
+            .select("node", "members", "vector")
+            .groupBy("node")
+            .applyInArrow(_grow(least), "node long, nodes array<long>, turns array<int>, middles array<double>")
+        )
+        parted = (
+            rows.join(vectors.select("id", "vector"), "id").join(splits, "node")
+            .select("id", "node", "nodes", "turns", "middles", "vector")
+            .mapInArrow(_part(least), "id long, node long, final boolean")
+        )
+        rows = saved(rows.join(splits, "node", "left_anti").unionByName(parted))
 
 
 def _by_part(work: Callable[..., list[np.ndarray]], names: list[str]) -> Callable:
@@ -180,25 +255,12 @@ def near_duplicate_vectors(
         .mapInArrow(_unit, "id long, label string, size int, vector binary")
         .join(classes.select("id", "copies"), "id")
     )
-    levels = F.greatest(F.lit(0), F.ceil(F.log2(F.col("members") / LEAF))).cast("int")
-    sized = vectors.groupBy("label").agg(F.count("*").alias("members")).select("label", levels.alias("levels"))
-    deepest = sized.agg(F.max("levels")).first()[0] or 0
-    # Chance that a linked pair stays together: it parts when the split falls between and neither is close.
-    apart = math.acos(least) / math.pi * (1 - SPILL) ** 2
+    most = vectors.groupBy("label").agg(F.count("*").alias("members")).agg(F.max("members")).first()[0] or 0
+    deepest = math.ceil(math.log2(max(most / LEAF, 1)))
+    # Chance that a linked pair parts at a split, and so shares no leaf of a tree.
+    apart = math.acos(least) / math.pi * 0.75
     trees = math.ceil(math.log(missed) / math.log(max(1 - (1 - apart) ** deepest, 1e-9))) if deepest else 1
-    sample = vectors.select("size", "vector").orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
-    splits = {}
-    for size in {r["size"] for r in vectors.select("size").distinct().collect()}:
-        some = np.array([np.frombuffer(r.vector) for r in sample if r["size"] == size]).reshape(-1, size)
-        along = [some @ _directions(t, size, deepest) for t in range(trees)]
-        splits[size] = tuple(
-            np.array([f(x, axis=0) if len(x) else np.zeros(deepest) for x in along]) for f in (np.median, np.std)
-        )
-    leaves = (
-        vectors.join(sized, "label")
-        .select("id", F.xxhash64("label").alias("label"), "levels", "size", "vector")
-        .mapInArrow(_leaves(trees, splits), "id long, leaf long")
-    )
+    leaves = projection_forest(vectors, trees, least)
 
     def compared(groups: DataFrame, group: str, work: Callable, names: list[str]) -> DataFrame:
         placed = in_block_pairs(groups, group, "id", LEAF * 2, disjoint=group == "component")
