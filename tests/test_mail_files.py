@@ -62,3 +62,11 @@ def test_a_large_archive_is_read_in_many_tasks(spark, scratch):
         assert read.select(F.length("raw")).distinct().count() <= 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_decoding_reads_no_headers_beside_the_raw_text(spark, scratch):
+    schema = "mailbox_id string, message_id string, raw string, internal_date long, payload struct<headers: array<struct<name: string, value: string>>>"
+    spark.createDataFrame([("b", "m", "QQ==", 1, ([("Subject", "s")],))], schema).write.parquet(f"{scratch}/rows")
+    decoded = M.decode_messages(spark.read.parquet(f"{scratch}/rows"))
+    assert "headers" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert decoded.count() == 1
